@@ -3,7 +3,8 @@
 An unpartitioned ``Window.orderBy`` moves every row into one task. These
 helpers instead range-partition the rows, number them inside each partition,
 and add the row count (or running totals) of all earlier partitions, taken
-from a table with one row per partition.
+from a table with one row per partition. The numbered rows are checkpointed
+so that both uses see identical partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -25,9 +28,15 @@ def _ordered(df: DataFrame, order: list[Column], num_partitions: int | None) ->
     n = _partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    return (ranged.withColumn("_mid", mid)
-            .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-            .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))))
+    numbered = (ranged.withColumn("_mid", mid)
+                .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+                .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))))
+    # Row numbers and per-partition counts must come from one and the same
+    # partitioning; re-sampling the range bounds in a second branch could
+    # shift rows between partitions. Materialising once in the shared folder
+    # also survives lost executors.
+    ensure_checkpoint_dir(df.sparkSession)
+    return numbered.checkpoint(eager=True)
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
