@@ -7,6 +7,7 @@ folder of their own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,7 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+        # A single-machine session has no other executors: a fresh local folder is shared enough.
+        path = tempfile.mkdtemp(prefix="quarry-run-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
