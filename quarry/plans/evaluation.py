@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import evaluation as ev
-from quarry.plans.registry import TRAINING_ROWS_SQL, passengers, training_rows
+from quarry.plans.registry import REGISTRY_TRAINING_ROWS_SQL, passengers, training_rows
 
 LABEL = "survived"
 MAX_CURVE_POINTS = 60
@@ -64,7 +64,7 @@ def nearest_roc_points(spark: SparkSession, base: str) -> DataFrame:
     return ev.nearest_points(thin_roc_curve(spark, base), fpr_targets(spark))
 
 
-_BASE = f"WITH t AS ({TRAINING_ROWS_SQL}), b AS (SELECT survived, CAST(sex = 'female' AS INT) AS p FROM t)"
+_BASE = f"WITH t AS ({REGISTRY_TRAINING_ROWS_SQL}), b AS (SELECT survived, CAST(sex = 'female' AS INT) AS p FROM t)"
 _COUNTS = (_BASE + ", c AS (SELECT count(*) FILTER (WHERE survived = 0 AND p = 0) AS tn, "
            "count(*) FILTER (WHERE survived = 0 AND p = 1) AS fp, count(*) FILTER (WHERE survived = 1 AND p = 0) AS fn, "
            "count(*) FILTER (WHERE survived = 1 AND p = 1) AS tp FROM b)")
@@ -85,7 +85,7 @@ SELECT coalesce((tp + tn) / nullif(tp + tn + fp + fn, 0), 0) AS accuracy,
 OPERATING_POINT_SQL = _COUNTS + "SELECT fp / nullif(fp + tn, 0) AS fpr, tp / nullif(tp + fn, 0) AS tpr FROM c"
 
 _CURVE = f"""
-WITH t AS ({TRAINING_ROWS_SQL}),
+WITH t AS ({REGISTRY_TRAINING_ROWS_SQL}),
 s AS (SELECT fare AS score, count(*) FILTER (WHERE survived = 0) AS neg, count(*) FILTER (WHERE survived = 1) AS pos
       FROM t WHERE fare IS NOT NULL GROUP BY fare),
 tot AS (SELECT sum(neg) AS negatives, sum(pos) AS positives, count(*) AS n FROM s),
@@ -119,7 +119,7 @@ FROM (SELECT i / 20 AS target FROM range(0, 21) r(i)), thin GROUP BY target
 """
 
 ROC_AUC_SQL = f"""
-WITH t AS ({TRAINING_ROWS_SQL}),
+WITH t AS ({REGISTRY_TRAINING_ROWS_SQL}),
 p AS (SELECT fare FROM t WHERE survived = 1 AND fare IS NOT NULL),
 n AS (SELECT fare FROM t WHERE survived = 0 AND fare IS NOT NULL),
 w AS (SELECT sum(CASE WHEN p.fare > n.fare THEN 1.0 WHEN p.fare = n.fare THEN 0.5 ELSE 0 END) AS wins FROM p, n)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import features as fx
-from quarry.plans.registry import TRAINING_ROWS_SQL, passengers, training_rows
+from quarry.plans.registry import REGISTRY_TRAINING_ROWS_SQL, passengers, training_rows
 from quarry.sources.tables import read_table
 
 LABEL = "survived"
@@ -219,20 +219,20 @@ COERCE_SCORE_REQUESTS_SQL = (
     + _coerce_sql() + ")")
 
 IMPUTE_PASSENGER_NUMBERS_SQL = f"""
-WITH t AS ({TRAINING_ROWS_SQL})
+WITH t AS ({REGISTRY_TRAINING_ROWS_SQL})
 SELECT 'age' AS column, median(age)::DOUBLE AS fill_value, count(*) FILTER (WHERE age IS NULL) AS missing_rows FROM t
 UNION ALL
 SELECT 'fare', median(fare)::DOUBLE, count(*) FILTER (WHERE fare IS NULL) FROM t
 """
 
-IMPUTE_PASSENGER_CATEGORIES_SQL = f"WITH t AS ({TRAINING_ROWS_SQL}) " + " UNION ALL ".join(
+IMPUTE_PASSENGER_CATEGORIES_SQL = f"WITH t AS ({REGISTRY_TRAINING_ROWS_SQL}) " + " UNION ALL ".join(
     f"SELECT '{c}' AS column, (SELECT CAST({c} AS VARCHAR) FROM t WHERE {c} IS NOT NULL GROUP BY {c} "
     f"ORDER BY count(*) DESC, {c} ASC LIMIT 1) AS fill_value, "
     f"(SELECT count(*) FROM t WHERE {c} IS NULL) AS missing_rows"
     for c in MODE_COLUMNS)
 
 _FITTED_SQL = f"""
-t AS ({TRAINING_ROWS_SQL}),
+t AS ({REGISTRY_TRAINING_ROWS_SQL}),
 f AS (SELECT (SELECT median(age)::DOUBLE FROM t) AS fill_age, (SELECT median(fare)::DOUBLE FROM t) AS fill_fare,
   {', '.join(f"(SELECT {c} FROM t WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS fill_{c}"
              for c in MODE_COLUMNS)}),

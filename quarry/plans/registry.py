@@ -249,7 +249,7 @@ GROUP BY passenger_id HAVING sum(n) > 1
 """
 
 # Training rows in SQL: single-row keys that break no row rule.
-TRAINING_ROWS_SQL = f"""
+REGISTRY_TRAINING_ROWS_SQL = f"""
 SELECT * EXCLUDE (_n) FROM (
   SELECT *, count(*) OVER (PARTITION BY passenger_id) AS _n FROM passengers)
 WHERE _n = 1 AND NOT ({' OR '.join(_broken_sql(r) for r in _ROW_RULES)})
