@@ -2,8 +2,6 @@
 
 from fractions import Fraction
 
-from pyspark.sql import functions as F
-
 from quarry.operators import evaluation as ev
 
 CURVE = ("0/0 0/1 0/14 1/14 1/24 2/24 2/26 3/26 3/28 3/29 4/29 4/35 5/35 5/37 6/37 6/40 10/40 10/44 13/44 13/45 "
@@ -73,4 +71,3 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = ev.roc_curve(df.repartition(1), "label", "score").orderBy("idx").collect()
     b = ev.roc_curve(df.repartition(7), "label", "score").orderBy("idx").collect()
     assert a == b
-    assert F is not None

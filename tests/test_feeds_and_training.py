@@ -3,8 +3,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
-
 from quarry.operators import training as tr
 from quarry.sources.feeds import plan_pages, read_paged_feed
 
@@ -58,4 +56,3 @@ def test_logistic_regression_reaches_the_optimum(spark):
     got = np.array([r[0] for r in model.transform(df).select(tr.positive_probability()).collect()])
     want = 1 / (1 + np.exp(-xa @ w))
     assert np.max(np.abs(got - want) / want) < 1e-4
-    assert F is not None
