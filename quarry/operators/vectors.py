@@ -11,7 +11,10 @@ always bounded.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +57,68 @@ def _blocks(queries: DataFrame, qid: str, block_rows: int) -> list[DataFrame]:
     return [tagged.where(F.col("_block") == b).drop("_block") for b in range(blocks)]
 
 
+def _local_top_k(q_ids: np.ndarray, q_mat: np.ndarray, k: int, score: str, id_col: str, vector: str):
+    """Per corpus batch: each query's k best rows (ties by smaller id), as rows."""
+    q_sq = (q_mat * q_mat).sum(axis=1)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids = pdf[id_col].to_numpy(dtype=np.int64)
+            mat = np.stack(pdf[vector].to_numpy()).astype(np.float64)
+            dots = q_mat @ mat.T
+            if score == "dot":
+                key = -dots
+            else:
+                key = q_sq[:, None] - 2.0 * dots + (mat * mat).sum(axis=1)[None, :]
+            out_q, out_id = [], []
+            take = min(k, len(ids))
+            for qi in range(len(q_ids)):
+                row = key[qi]
+                cut = np.partition(row, take - 1)[take - 1]
+                cand = np.nonzero(row <= cut)[0]
+                best = cand[np.lexsort((ids[cand], row[cand]))][:take]
+                out_q.extend([q_ids[qi]] * len(best))
+                out_id.extend(ids[best].tolist())
+            yield pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64), id_col: np.asarray(out_id, dtype=np.int64)})
+    return run
+
+
+def knn_arrow(corpus: DataFrame, queries: DataFrame, k: int, score: str, descending: bool,
+              id_col: str = "id", vector: str = "vector", qid: str = "query_id", qvec: str = "qvec",
+              block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
+    """Exact top-k with numpy matrix products inside each corpus partition.
+
+    Each block of at most ``block_rows`` query vectors is shipped to the tasks
+    (as a broadcast join would), every corpus partition keeps its k best rows
+    per query, and the final ranking and scores are computed in Spark on
+    those candidates only. Vectors must share one dimension.
+    """
+    fn = vf.dot if score == "dot" else vf.squared_distance
+    out = None
+    for block in _blocks(queries.select(qid, qvec), qid, block_rows):
+        rows = block.collect()
+        if not rows:
+            continue
+        q_ids = np.array([r[qid] for r in rows], dtype=np.int64)
+        q_mat = np.array([r[qvec] for r in rows], dtype=np.float64)
+        cands = corpus.select(id_col, vector).mapInPandas(
+            _local_top_k(q_ids, q_mat, k, score, id_col, vector), f"query_id long, {id_col} long")
+        cands = cands.withColumnRenamed("query_id", qid)
+        # Candidates are at most k per query per partition; re-score them exactly in Spark.
+        scored = cands.join(corpus.select(id_col, vector), id_col).join(F.broadcast(block), qid).select(
+            qid, id_col, fn(F.col(qvec), F.col(vector)).alias("score"))
+        order = F.col("score").desc() if descending else F.col("score").asc()
+        w = Window.partitionBy(qid).orderBy(order, F.col(id_col).asc())
+        top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        top = top.select(qid, F.col("rank").cast("int"), id_col, "score")
+        out = top if out is None else out.unionByName(top)
+    if out is None:
+        return knn(corpus, queries, k, score, descending, id_col, vector, qid, qvec, block_rows)
+    return out
+
+
 def knn(corpus: DataFrame, queries: DataFrame, k: int, score: str, descending: bool,
         id_col: str = "id", vector: str = "vector", qid: str = "query_id", qvec: str = "qvec",
         block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
