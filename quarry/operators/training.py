@@ -118,8 +118,13 @@ def cross_validate(df: DataFrame, fold_col: str, k: int, featurize: Callable[[Da
         def run(i: int) -> tuple[int, float]:
             model = make_estimator(combos[i]).fit(tr)
             return i, accuracy(model.transform(va))
+        # Start the costliest fits first so the pool is not left waiting on one deep forest.
+        def cost(i: int) -> float:
+            c = combos[i]
+            return float(c.get("n_estimators", 1) or 1) * float(c.get("max_depth") or UNLIMITED_DEPTH)
+        order = sorted(range(len(combos)), key=cost, reverse=True)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for i, acc in pool.map(run, range(len(combos))):
+            for i, acc in pool.map(run, order):
                 scores[i][f] = acc
         tr.unpersist()
         va.unpersist()

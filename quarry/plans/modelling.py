@@ -110,20 +110,30 @@ def grid_scores(train: DataFrame, grid: dict | None = None, parallelism: int = 8
     return combos, scores
 
 
-def grid_search_random_forest(spark: SparkSession, base: str) -> DataFrame:
-    """Cross-validated accuracy of every forest in the default grid, ranked."""
-    split = registry_split(spark, base).checkpoint()
-    combos, scores = grid_scores(split.where(F.col("split") == "train"))
+CV_SCHEMA = "n_estimators int, max_depth int, min_samples_split int, mean_accuracy double, rank int"
+
+
+def grid_table(spark: SparkSession, combos: list[dict], scores: list[float]) -> DataFrame:
+    """One row per combination with its mean accuracy and rank (grid order breaks ties)."""
     order = sorted(range(len(combos)), key=lambda i: (-scores[i], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     rows = [(int(c["n_estimators"]), None if c["max_depth"] is None else int(c["max_depth"]),
              int(c["min_samples_split"]), float(s), rank[i]) for i, (c, s) in enumerate(zip(combos, scores))]
-    return spark.createDataFrame(rows, "n_estimators int, max_depth int, min_samples_split int, "
-                                       "mean_accuracy double, rank int")
+    return spark.createDataFrame(rows, CV_SCHEMA)
+
+
+def grid_search_random_forest(spark: SparkSession, base: str) -> DataFrame:
+    """Cross-validated accuracy of every forest in the default grid, ranked.
+
+    The search is the one the champion training runs; its table is saved
+    beside the champion and reused.
+    """
+    champion(spark, base)
+    return spark.read.schema(CV_SCHEMA).parquet(f"{model_dir(spark, base)}/cv")
 
 
 def train_and_evaluate(spark: SparkSession, base: str, candidates: dict[str, dict | None] | None = None,
-                       parallelism: int = 8) -> tuple[DataFrame, PipelineModel]:
+                       parallelism: int = 8) -> tuple[DataFrame, PipelineModel, DataFrame]:
     """Split, tune each candidate by 5-fold CV, refit, evaluate on the holdout.
 
     ``candidates`` maps a name to its parameter grid (None for defaults);
@@ -137,9 +147,10 @@ def train_and_evaluate(spark: SparkSession, base: str, candidates: dict[str, dic
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     n_samples, holdout = split.count(), test.count()
-    reports, models = [], []
+    reports, models, tables = [], [], []
     for name, grid in candidates.items():
         combos, scores = grid_scores(train, grid, parallelism)
+        tables.append(grid_table(spark, combos, scores))
         best = max(range(len(combos)), key=lambda i: (scores[i], -i))
         pipeline = Pipeline(stages=[tr.Featurizer("passenger"), tr.random_forest(combos[best], N_FEATURES, fp.SEED)])
         model = pipeline.fit(train)
@@ -155,7 +166,7 @@ def train_and_evaluate(spark: SparkSession, base: str, candidates: dict[str, dic
     report_df = spark.createDataFrame([tuple(r[c.split()[0]] for c in REPORT_SCHEMA.split(", ")) for r in rows],
                                       REPORT_SCHEMA)
     champ = max(range(len(reports)), key=lambda i: (reports[i]["test_accuracy"], -i))
-    return report_df, models[champ]
+    return report_df, models[champ], tables[champ]
 
 
 def model_dir(spark: SparkSession, base: str) -> str:
@@ -168,7 +179,8 @@ def champion(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]:
     path = model_dir(spark, base)
     loaded = tr.load_model(spark, path)
     if loaded is None:
-        report, model = train_and_evaluate(spark, base)
+        report, model, cv = train_and_evaluate(spark, base)
+        cv.write.mode("overwrite").parquet(f"{path}/cv")
         tr.save_model(model, report, path)
         loaded = tr.load_model(spark, path)
     model, _ = loaded
