@@ -39,6 +39,13 @@ def _distances(points: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> np.
     return found
 
 
+def _once(rows: np.ndarray) -> np.ndarray:
+    """``rows`` of positions, sorted, with -1 for all but one of equal positions."""
+    rows = np.sort(rows, axis=1)
+    rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = -1
+    return rows
+
+
 def beam_search(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray,
                 beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` nearest points that a greedy search meets, for all ``queries`` at once.
@@ -58,7 +65,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.n
         active = ~done[each, nearest]
         step = np.where(active, edges[ids[each, nearest][:, 0]], -1)
         done[each, nearest] = True
-        step = np.where(seen[each, step], -1, step)
+        step = _once(np.where(seen[each, step], -1, step))
         seen[each, step] = True
         ids = np.concatenate([ids, step], axis=1)
         near = np.concatenate([near, _distances(points, step, queries)], axis=1)
@@ -76,8 +83,7 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, de
     nearer to it than to the node is dropped; then the nearest of the rest.
     """
     kept = np.full((len(nodes), degree), -1)
-    proposed = np.sort(np.where(proposed == nodes[:, None], -1, proposed), axis=1)
-    proposed[:, 1:][proposed[:, 1:] == proposed[:, :-1]] = -1
+    proposed = _once(np.where(proposed == nodes[:, None], -1, proposed))
     for at in range(0, len(nodes), _PRUNED):
         rows = proposed[at:at + _PRUNED]
         each = np.arange(len(rows))
@@ -103,7 +109,7 @@ def _add_edges(points: np.ndarray, edges: np.ndarray, added: pd.DataFrame, relax
     ends, row = np.unique(added["node"], return_inverse=True)
     proposed = np.full((len(ends), added.groupby("node").size().max()), -1)
     proposed[row, added.groupby("node").cumcount()] = added["new"]
-    proposed = -np.sort(-np.concatenate([edges[ends], proposed], axis=1), axis=1)
+    proposed = -np.sort(-_once(np.concatenate([edges[ends], proposed], axis=1)), axis=1)
     degree = edges.shape[1]
     fits = (proposed >= 0).sum(axis=1) <= degree
     edges[ends[fits]] = proposed[fits, :degree]
