@@ -10,7 +10,6 @@ lengths, so the plan is made on the histogram and then joined to the pieces.
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from itertools import chain
@@ -30,11 +29,36 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLAN = "length long, first_rank long, items long, first_bin long, per_bin long, offset long"
 
-_LONE_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 _DOCS_AT_ONCE = 256
 _CACHED_WORDS = 2_000_000
 
 
+class _WordNumbers(dict):
+    """Numbers words as they are first looked up, and lists those that are new."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
+def _words(text: str) -> list[bytes]:
+    """``text`` cut at spaces and lines, and before a lone full stop or comma that ends a word."""
+    data = text.encode()
+    if b"<|" not in data:  # else lower case could turn text into a special token
+        data = data.lower()
+    octets = np.frombuffer(data, np.uint8)
+    before, stop, after = octets[:-2], octets[1:-1], octets[2:]
+    lone = ((stop == ord(",")) | (stop == ord("."))) & ((after == ord(" ")) | (after == ord("\n")))
+    lone &= (before >= ord("a")) & (before <= ord("z"))
+    data = np.insert(octets, np.flatnonzero(lone) + 1, ord(" ")).tobytes()
+    return data.replace(b"\n", b" ").split(b" ")
+
+
 class WordEncoder:
     """Token ids of texts, looking up every distinct word once.
 
@@ -49,14 +73,14 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict[bytes, int] = {}
+        self.index = _WordNumbers()
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self) -> None:
+        words, self.index.new = self.index.new, []
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         parts = [e.ids for e in found]
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(parts), np.uint32, int(sizes.sum()))])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
@@ -64,17 +88,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.index) > _CACHED_WORDS:
             self._clear()
-        split = []
-        for text in texts:
-            data = text.encode()
-            if b"<|" not in data:  # else lower case could turn text into a special token
-                data = data.lower()
-            split.append(_LONE_STOP.sub(rb" \1", data).replace(b"\n", b" ").split(b" "))
-        words = list(chain.from_iterable(split))
-        new = list(set(words).difference(self.index))
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        split = [_words(text) for text in texts]
+        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64)
+        if self.index.new:
+            self._learn()
         first, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
