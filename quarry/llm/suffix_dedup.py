@@ -31,8 +31,8 @@ from quarry.sources.tables import read_table
 
 LENGTH = 50
 GRAM = 24
-RUN_BYTES = 16 << 20
-TASK_KEYS = 2_000_000
+RUN_BYTES = 8 << 20
+TASK_KEYS = 1_000_000
 TASK_BYTES = 24 << 20
 _CHUNK_BYTES = 256 << 10
 _LAST = np.iinfo(np.int64).max  # stands for a null doc_id: such documents come last
@@ -245,7 +245,7 @@ def _suffix_runs(parts: int, length: int):
         for run in _runs(batches):
             ids, versions = run["doc_id"].to_numpy(np.int64), run["version"].to_numpy(np.int64)
             wanted = run["keys"].tolist()
-            around: dict[tuple, dict[tuple, list[int]]] = defaultdict(dict)
+            around: dict[tuple, list[tuple[int, int, int]]] = defaultdict(list)
             for first, octets, ends in _chunks([t.encode() for t in run["text"]]):
                 at, low, high, keys = find_anchors(np.frombuffer(octets, np.uint8), ends, length)
                 doc = np.searchsorted(ends, at, side="right")
@@ -253,25 +253,23 @@ def _suffix_runs(parts: int, length: int):
                 for i in range(len(ends)):
                     a, b = cuts[i], cuts[i + 1]
                     own = np.flatnonzero(np.isin(keys[a:b].astype(np.int64), wanted[first + i])) + a
-                    who, base = (ids[first + i], versions[first + i]), (ends[i - 1] if i else 0)
+                    doc_id, version, base = int(ids[first + i]), int(versions[first + i]), int(ends[i - 1]) if i else 0
                     for m, p, q, key in zip(at[own].tolist(), low[own].tolist(), high[own].tolist(), keys[own].tolist()):
-                        text = (octets[m:q + length], octets[p:m], key)
-                        around[text].setdefault(who, []).append(p - base)
+                        around[octets[m:q + length], octets[p:m], key].append((doc_id, version, p - base))
             sorted_parts, spans = defaultdict(list), defaultdict(list)
-            for (suffix, before, key), docs in around.items():
-                least = min(docs)[0]
-                for who, places in docs.items():
-                    if who[0] > least:
-                        spans[who] += [(p, p + len(before) + len(suffix)) for p in places]
+            for (suffix, before, key), found in around.items():
+                least = min(found)[0]
+                for doc_id, version, place in found:
+                    if doc_id > least:
+                        spans[doc_id, version].append((place, place + len(before) + len(suffix)))
                     else:
-                        sorted_parts[key % parts].append((suffix, before, *who, places))
+                        sorted_parts[key % parts].append((suffix, before, doc_id, version, place))
             rows = []
             for part, items in sorted_parts.items():
-                items.sort(key=lambda item: item[:4])
+                items.sort()
                 shared, rests = front_code([item[0] for item in items])
-                numbers = np.array([(len(r), len(i[1]), i[2], i[3], len(i[4])) for r, i in zip(rests, items)], np.int64)
-                places = np.fromiter((p for i in items for p in i[4]), np.int64)
-                data = b"".join([shared, numbers.T.tobytes(), places.tobytes(), *rests, *(i[1] for i in items)])
+                numbers = np.array([(len(rest), len(item[1]), *item[2:]) for rest, item in zip(rests, items)], np.int64)
+                data = b"".join([shared, numbers.T.tobytes(), *rests, *(item[1] for item in items)])
                 rows.append((part, False, len(items), zstandard.compress(data, 3)))
             for who, found in spans.items():
                 rows.append((who[0] % parts, True, 0, np.array([who, *merged(found)], np.int64).tobytes()))
@@ -283,14 +281,12 @@ def _suffix_runs(parts: int, length: int):
 def _read_run(size: int, data: bytes) -> Iterator[tuple[bytes, int, tuple]]:
     data = zstandard.decompress(data)
     numbers = np.frombuffer(data, np.int64, 5 * size, offset=size).reshape(5, size).tolist()
-    count = sum(numbers[4])
-    places = np.frombuffer(data, np.int64, count, offset=41 * size).tolist()
-    rest = 41 * size + 8 * count
-    before, place, suffix = rest + sum(numbers[0]), 0, b""
-    for shared, n_rest, n_before, doc, version, n_places in zip(data[:size], *numbers):
+    rest = 41 * size
+    before, suffix = rest + sum(numbers[0]), b""
+    for shared, n_rest, n_before, doc_id, version, place in zip(data[:size], *numbers):
         suffix = suffix[:shared] + data[rest:rest + n_rest]
-        yield suffix, shared, (data[before:before + n_before], (doc, version), places[place:place + n_places])
-        rest, before, place = rest + n_rest, before + n_before, place + n_places
+        yield suffix, shared, (data[before:before + n_before], doc_id, version, place)
+        rest, before = rest + n_rest, before + n_before
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -306,29 +302,27 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _compare_strings(group: list[tuple[bytes, tuple]], length: int, spans: dict) -> None:
     """Among texts around one gram, mark the strings that a smaller doc_id has too."""
-    if len(group) < 2 or len({doc for _, (_, (doc, _), _) in group}) < 2:
+    if len(group) < 2:
         return
     texts: dict[tuple[bytes, bytes], int] = {}
-    for suffix, (before, (doc, _), _) in group:
-        texts[before, suffix] = min(doc, texts.get((before, suffix), doc))
+    for suffix, (before, doc_id, _, _) in group:
+        texts[before, suffix] = min(doc_id, texts.get((before, suffix), doc_id))
     first: dict[tuple[int, bytes], int] = {}
     if len(texts) > 1:
-        for (before, suffix), doc in texts.items():
-            text = before + suffix
+        for (before, suffix), doc_id in texts.items():
+            text, gram_at = before + suffix, len(before)
             for i in range(len(text) - length + 1):
-                string = len(before) - i, text[i:i + length]
-                if first.get(string, doc) >= doc:
-                    first[string] = doc
-    for suffix, (before, who, places) in group:
-        text = before + suffix
-        if texts[before, suffix] < who[0]:
-            found = [(0, len(text))]
+                string = gram_at - i, text[i:i + length]
+                if first.get(string, doc_id) >= doc_id:
+                    first[string] = doc_id
+    for suffix, (before, doc_id, version, place) in group:
+        text, gram_at = before + suffix, len(before)
+        if texts[before, suffix] < doc_id:
+            spans[doc_id, version].append((place, place + len(text)))
         elif len(texts) > 1:
-            found = merged([(i, i + length) for i in range(len(text) - length + 1)
-                            if first[len(before) - i, text[i:i + length]] < who[0]])
-        else:
-            continue
-        spans[who] += [(p + a, p + b) for p in places for a, b in found]
+            for i in range(len(text) - length + 1):
+                if first[gram_at - i, text[i:i + length]] < doc_id:
+                    spans[doc_id, version].append((place + i, place + i + length))
 
 
 def _repeated_spans(length: int):
@@ -386,8 +380,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = (docs.join(shared, "doc_id").select("doc_id", "version", "text", "keys")
              .mapInPandas(_suffix_runs(suffix_parts, length), _SUFFIX_RUNS)
              .groupBy("part").applyInPandas(_repeated_spans(length), _SPANS)
-             .groupBy("doc_id", "version").agg(F.collect_list("spans").alias("found")))
-    cut = (docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "found")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("version", "spans")).alias("found")))
+    # Both joins need the texts by doc_id, so they share one exchange.
+    own = F.transform(F.filter("found", lambda s: s["version"] == F.col("version")), lambda s: s["spans"])
+    cut = (docs.join(spans, "doc_id", "left").select("doc_id", "text", own.alias("found"))
            .mapInPandas(_cut, "doc_id long, n_bytes long, n_spans long, kept binary"))
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(int(_LAST))))
 
