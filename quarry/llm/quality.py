@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 SLOTS = 1 << 18
-SAMPLE_DOCS = 8_000
+SAMPLE_DOCS = 4_000
 MIN_DOCS = 4
 MIN_TAIL = 0.5
 GOOD = 2
@@ -93,11 +93,13 @@ def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarra
     Features of fewer than MIN_DOCS texts get no weight. Fitting uses Adam on all
     rows at once, so equal input gives an equal model.
     """
-    rows = np.repeat(np.arange(len(features)), [len(s) for s, _ in features])
+    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(s) for s, _ in features])
     slots = np.concatenate([s for s, _ in features])
     values = np.concatenate([v for _, v in features])
-    pairs = np.unique(rows * SLOTS + slots)
-    common = np.bincount(pairs % SLOTS, minlength=SLOTS) >= MIN_DOCS
+    texts_with = np.zeros(SLOTS, np.int32)
+    for own, _ in features:
+        texts_with[np.unique(own)] += 1
+    common = texts_with >= MIN_DOCS
     keep = common[slots]
     used, slots = np.unique(slots[keep], return_inverse=True)
     rows, values = rows[keep], values[keep]
@@ -133,7 +135,8 @@ def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarra
 def train_quality_model(docs: DataFrame, ratings: DataFrame, sample_docs: int = SAMPLE_DOCS) -> OrdinalModel | None:
     """Fit on at most ``sample_docs`` of the documents in ``ratings(doc_id, grade)``, grades from 0.
 
-    Only their features reach the driver. None if there are fewer than two grades.
+    The sample is small enough for one task to fit the model. None if there are
+    fewer than two grades.
     """
     chosen = (ratings.where("doc_id is not null and grade is not null").select("doc_id", F.col("grade").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
@@ -145,16 +148,22 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, sample_docs: int =
                                 "slots": [s.astype(np.int32).tobytes() for s, _ in found],
                                 "values": [v.astype(np.float32).tobytes() for _, v in found]})
 
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "grade"])
+        features = [(np.frombuffer(s, np.int32), np.frombuffer(v, np.float32))
+                    for s, v in zip(rows["slots"], rows["values"])]
+        model = fit_ordinal(features, rows["grade"].to_numpy(np.int64))
+        return pd.DataFrame({"weights": [model.weights.astype(np.float32).tobytes()],
+                             "thresholds": [model.thresholds.tolist()], "grades": [rows["grade"].nunique()]})
+
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # The sample's ids are few by construction, so the texts are filtered where they are read.
-    rows = (texts.join(F.broadcast(chosen), "doc_id")
-            .mapInPandas(extract, "doc_id long, grade int, slots binary, values binary").toPandas()
-            .sort_values(["doc_id", "grade"]))
-    if rows["grade"].nunique() < 2:
+    found = (texts.join(F.broadcast(chosen), "doc_id")
+             .mapInPandas(extract, "doc_id long, grade int, slots binary, values binary")
+             .groupBy().applyInPandas(fit, "weights binary, thresholds array<double>, grades int").first())
+    if found is None or found["grades"] < 2:
         return None
-    features = [(np.frombuffer(s, np.int32).astype(np.int64), np.frombuffer(v, np.float32).astype(np.float64))
-                for s, v in zip(rows["slots"], rows["values"])]
-    return fit_ordinal(features, rows["grade"].to_numpy(np.int64))
+    return OrdinalModel(np.frombuffer(found["weights"], np.float32), np.array(found["thresholds"]))
 
 
 def rate_documents(docs: DataFrame, model: OrdinalModel, good: int = GOOD) -> DataFrame:
