@@ -39,6 +39,7 @@ _LAST = np.iinfo(np.int64).max  # stands for a null doc_id: such documents come
 
 _KEY_RUNS = "part int, settled boolean, first long, keys binary, docs binary"
 _SUFFIX_RUNS = "part int, settled boolean, size int, data binary"
+_SPAN_LISTS = "part int, spans binary"
 _SPANS = "doc_id long, version long, spans binary"
 
 
@@ -325,7 +326,8 @@ def _compare_strings(group: list[tuple[bytes, tuple]], length: int, spans: dict)
                     spans[doc_id, version].append((place + i, place + i + length))
 
 
-def _repeated_spans(length: int):
+def _repeated_spans(parts: int, length: int):
+    """Spans (doc_id, version, start, end) in one list for each part of the documents."""
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         spans: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
         for data in rows.loc[rows["settled"], "data"]:
@@ -339,12 +341,24 @@ def _repeated_spans(length: int):
                 group = []
             group.append((suffix, payload))
         _compare_strings(group, length, spans)
-        return pd.DataFrame([(*who, np.array(merged(found), np.int64).tobytes()) for who, found in spans.items() if found],
-                            columns=["doc_id", "version", "spans"])
+        lists = defaultdict(list)
+        for who, found in spans.items():
+            lists[who[0] % parts] += [(*who, *span) for span in merged(found)]
+        return pd.DataFrame([(part, np.array(found, np.int64).tobytes()) for part, found in lists.items()],
+                            columns=["part", "spans"])
 
     return merge
 
 
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    spans = defaultdict(list)
+    for data in rows["spans"]:
+        for doc_id, version, start, end in np.frombuffer(data, np.int64).reshape(-1, 4).tolist():
+            spans[doc_id, version].append((start, end))
+    return pd.DataFrame([(*who, np.array(merged(found), np.int64).tobytes()) for who, found in spans.items()],
+                        columns=["doc_id", "version", "spans"])
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -379,7 +393,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
               .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
     spans = (docs.join(shared, "doc_id").select("doc_id", "version", "text", "keys")
              .mapInPandas(_suffix_runs(suffix_parts, length), _SUFFIX_RUNS)
-             .groupBy("part").applyInPandas(_repeated_spans(length), _SPANS)
+             .groupBy("part").applyInPandas(_repeated_spans(suffix_parts, length), _SPAN_LISTS)
+             .groupBy("part").applyInPandas(_by_document, _SPANS)
              .groupBy("doc_id").agg(F.collect_list(F.struct("version", "spans")).alias("found")))
     # Both joins need the texts by doc_id, so they share one exchange.
     own = F.transform(F.filter("found", lambda s: s["version"] == F.col("version")), lambda s: s["spans"])
