@@ -81,18 +81,20 @@ def _ball(segments: int, radius: int) -> list[tuple[int, int]]:
             for r in range(radius + 1) for bits in combinations(range(high - low), r)]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
-    """Links that join all ``prints(fingerprint)`` within ``max_bits`` of each other into groups.
+def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
+    """Groups of distinct ``prints(fingerprint)`` linked by at most ``max_bits`` differing bits.
 
     Copies in one segment bucket are first linked to the bucket's smallest
     fingerprint. Only pairs that this leaves in different groups are looked up
     in the multi-index tables, so a large group of copies gives no more links
-    than it has members. Returns a, b.
+    than it has members, and what is found links whole groups. Returns fingerprint, group.
     """
     def near(x: str, y: str) -> Column:
         return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= max_bits
 
-    distinct = materialize(prints.select("fingerprint").distinct())
+    # Fingerprints are small but each has many keys, so they are dealt out before the keys are listed.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = materialize(prints.select("fingerprint").distinct().repartition(tasks, "fingerprint"))
     table = distinct.select("fingerprint", F.explode(_segment_keys(F.col("fingerprint"), segments)).alias("key")) \
         .select("fingerprint", "key.*")
     pivots = table.groupBy("segment", "value").agg(F.min("fingerprint").alias("pivot"), F.count("*").alias("n"))
@@ -101,7 +103,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int
                         .select(F.col("pivot").alias("a"), F.col("fingerprint").alias("b")).distinct())
     groups = connected_components(stars)
     grouped = materialize(distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
-                          .select("fingerprint", F.coalesce("component", "fingerprint").alias("group")))
+                          .select("fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+                          .repartition(tasks, "fingerprint"))
 
     keys = F.explode(_segment_keys(F.col("fingerprint"), segments)).alias("key")
     index = grouped.select("fingerprint", "group", keys).select("fingerprint", "group", "key.*")
@@ -116,7 +119,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int
     found = (probes.join(entries, ["segment", "value"])
              .where((F.col("group_a") != F.col("group_b")) & near("a", "b")
                     & ((F.col("mask") != 0) | (F.col("a") < F.col("b")))))
-    return stars.union(found.select("a", "b"))
+    joined = connected_components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    return (grouped.join(joined, F.col("group") == F.col("node"), "left")
+            .select("fingerprint", F.coalesce("component", "group").alias("group")))
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
@@ -129,10 +134,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     never name a group that has another id.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    groups = connected_components(fingerprint_links(prints, max_bits, segments))
+    groups = fingerprint_groups(prints, max_bits, segments)
     by_print = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    grouped = (by_print.join(groups, F.col("fingerprint") == F.col("node"), "left")
-               .withColumn("group", F.coalesce("component", "fingerprint")))
+    grouped = by_print.join(groups, "fingerprint")
     names = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(names, "group").select("fingerprint", "component_id")
     return (prints.join(named, "fingerprint")

@@ -93,19 +93,17 @@ def test_simhash_groups_match_brute_force(spark):
     assert simhash.simhash_groups(documents(spark, [])).count() == 0
 
 
-def test_fingerprint_links_connect_every_near_pair(spark):
+def test_fingerprint_groups_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(-2 ** 63, 2 ** 63, 30)
-    prints = {int(b) ^ int(sum(np.int64(1) << np.int64(k) for k in rng.choice(63, n, replace=False)))
-              for b in base for n in (0, 1, 3, 4, 5)}
-    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"))
-    group = {r["node"]: r["component"] for r in connected_components(links).collect()}
-    for r in links.collect():
-        assert ((r["a"] ^ r["b"]) & (2 ** 64 - 1)).bit_count() <= 4
-    for p in prints:
-        for q in prints:
-            if p != q and ((p ^ q) & (2 ** 64 - 1)).bit_count() <= 4:
-                assert group[p] == group[q]
+    prints = sorted({int(b) ^ int(sum(np.int64(1) << np.int64(k) for k in rng.choice(63, n, replace=False)))
+                     for b in base for n in (0, 1, 3, 4, 5, 8)})
+    found = simhash.fingerprint_groups(spark.createDataFrame([(p,) for p in prints], "fingerprint long")).collect()
+    group = {p: p for p in prints}
+    for _ in range(6):
+        group = {p: min(group[q] for q in prints if ((p ^ q) & (2 ** 64 - 1)).bit_count() <= 4) for p in prints}
+    assert len(found) == len(prints)
+    assert len({(group[r["fingerprint"]], r["group"]) for r in found}) == len(set(group.values()))
 
 
 # Credentials below are made up for the tests.
