@@ -34,14 +34,14 @@ RF_DEFAULT_GRID = {
 
 def expand_grid(grid: dict[str, list] | None, defaults: dict[str, list] = RF_DEFAULT_GRID,
                 max_combinations: int = MAX_COMBINATIONS) -> list[dict]:
-    """Every combination, names in sorted order with the last name varying fastest.
+    """Every combination, names in the order of ``defaults`` with the last name varying fastest.
 
     Omitted names take their default list; repeated values are dropped,
     keeping order. Invalid values and oversized grids are rejected before any
     training starts.
     """
     merged: dict[str, list] = {}
-    for name in sorted(set(defaults) | set(grid or {})):
+    for name in dict.fromkeys([*defaults, *(grid or {})]):
         values = (grid or {}).get(name) or defaults.get(name) or []
         seen: list = []
         for v in values:

@@ -21,9 +21,7 @@ def apply_change_batch(batch: DataFrame, batch_id: int, start: DataFrame, root:
     rewrites the same version.
     """
     spark = batch.sparkSession
-    prev = latest_version(spark, f"{root}/received")
-    if prev is not None and prev.endswith(f"v={batch_id:012d}"):
-        prev = None if batch_id == 0 else version_path(f"{root}/received", batch_id - 1)
+    prev = latest_version(spark, f"{root}/received", below=batch_id)
     received_before = spark.read.parquet(prev) if prev else None
     new = batch.dropDuplicates(["change_id"])
     if received_before is not None:
@@ -33,7 +31,7 @@ def apply_change_batch(batch: DataFrame, batch_id: int, start: DataFrame, root:
     received.write.mode("overwrite").parquet(version_path(f"{root}/received", batch_id))
     received = spark.read.parquet(version_path(f"{root}/received", batch_id))
     in_order = True
-    snapshot_prev = latest_version(spark, f"{root}/snapshots")
+    snapshot_prev = latest_version(spark, f"{root}/snapshots", below=batch_id)
     if received_before is not None and snapshot_prev is not None:
         bounds = new.agg(F.min("seq").alias("lo")).first()["lo"]
         top = received_before.agg(F.max("seq").alias("hi")).first()["hi"]

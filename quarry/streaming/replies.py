@@ -15,10 +15,6 @@ from quarry.streaming.common import run_available, stream_table
 
 OUTPUT_SCHEMA = "request_id long, reply string, chunks long, complete boolean, version long"
 STATE_SCHEMA = "chunks string, version long"
-# A reply with no new chunk for a day of event time is abandoned; chunks more
-# than a day behind the newest seen chunk are too late to be merged.
-ABANDON_AFTER = "1 day"
-ABANDON_AFTER_MS = 24 * 60 * 60 * 1000
 
 
 def _better(new: tuple, old: tuple) -> bool:
@@ -45,27 +41,24 @@ def summarise(chunks: dict[int, tuple]) -> tuple[str, int, bool]:
 
 
 def follow_replies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a request's new chunks into its state and emit its current reply."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """Merge a request's new chunks into its state and emit its current reply.
+
+    State never expires: a chunk may come however late, and a repeat must be known as one.
+    """
     chunks: dict[int, tuple] = {}
     version = 0
     if state.exists:
         raw, version = state.get
         chunks = {int(k): tuple(v) for k, v in json.loads(raw).items()}
     before = dict(chunks)
-    newest = max((v[0] for v in chunks.values()), default=0)
     for pdf in batches:
         for row in pdf.sort_values("arrived_at").itertuples(index=False):
             text = None if pd.isna(row.text) else row.text
             cand = (int(pd.Timestamp(row.arrived_at).value), text, bool(row.done))
             seq = int(row.seq)
-            newest = max(newest, cand[0])
             if seq not in chunks or _better(cand, chunks[seq]):
                 chunks[seq] = cand
     state.update((json.dumps({str(k): list(v) for k, v in chunks.items()}), version + (chunks != before)))
-    state.setTimeoutTimestamp(newest // 1_000_000 + ABANDON_AFTER_MS)
     if chunks != before:
         reply, n, complete = summarise(chunks)
         yield pd.DataFrame({"request_id": [key[0]], "reply": [reply], "chunks": [n], "complete": [complete],
@@ -74,12 +67,8 @@ def follow_replies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def reply_updates(chunks: DataFrame) -> DataFrame:
     """Streaming rows of (request_id, reply, chunks, complete, version)."""
-    # Arrival times are zone-less UTC; the watermark needs a TIMESTAMP column.
-    timed = chunks.select("request_id", "seq", "text", "done", "arrived_at",
-                          F.col("arrived_at").cast("timestamp").alias("_event"))
-    timed = timed.withWatermark("_event", ABANDON_AFTER)
-    return timed.groupBy("request_id").applyInPandasWithState(
-        follow_replies, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return chunks.select("request_id", "seq", "text", "done", "arrived_at").groupBy("request_id").applyInPandasWithState(
+        follow_replies, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def latest_replies(updates: DataFrame) -> DataFrame:

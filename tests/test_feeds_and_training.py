@@ -33,8 +33,8 @@ def test_grid_validation():
         tr.expand_grid({"n_estimators": [1, 2, 3, 4], "max_depth": [1, 2, 3, 4], "min_samples_split": [2, 3, 4, 5]})
     with pytest.raises(ValueError):
         tr.expand_grid({"min_samples_split": [1]})
-    grid = tr.expand_grid({"n_estimators": [5, 5, 7]})
-    assert [g["n_estimators"] for g in grid[:2]] == [5, 7]
+    grid = tr.expand_grid({"min_samples_split": [5, 5, 7]})
+    assert [g["min_samples_split"] for g in grid[:2]] == [5, 7]
 
 
 def test_logistic_regression_reaches_the_optimum(spark):

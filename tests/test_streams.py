@@ -8,7 +8,8 @@ from quarry.operators import conversations as cv
 from quarry.plans import changes as batch_changes
 from quarry.plans import registry
 from quarry.streaming import changes as cs
-from quarry.streaming import replies
+from quarry.plans import feeds, qa
+from quarry.streaming import ingest, replies
 from quarry.streaming.common import stream_files
 from tests.compare import _key, _norm
 
@@ -45,3 +46,52 @@ def test_change_stream_in_batches_equals_batch(spark, sf_small, scratch):
     cs.run_change_stream(stream, start, scratch + "/state", scratch + "/ck")
     got = cs.current_registry(spark, scratch + "/state", start)
     assert _rows(got) == _rows(batch_changes.apply_passenger_changes(spark, sf_small))
+
+
+def test_reply_chunks_in_reverse_order_are_all_merged(spark, sf_small, scratch):
+    src = os.path.join(sf_small, "reply_chunks.parquet")
+    table = pq.read_table(src).sort_by([("arrived_at", "descending")])
+    os.makedirs(scratch + "/in")
+    for i, at in enumerate(range(0, table.num_rows, table.num_rows // 3 + 1)):
+        path = f"{scratch}/in/part-{i}.parquet"
+        pq.write_table(table.slice(at, table.num_rows // 3 + 1), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stream = stream_files(spark, scratch + "/in", "*.parquet", spark.read.parquet(src).schema, max_files=1)
+    replies.run_reply_stream(stream, scratch + "/out", scratch + "/ck")
+    got = replies.latest_replies(spark.read.parquet(scratch + "/out"))
+    assert _rows(got) == _rows(cv.assemble_replies(spark.read.parquet(src)))
+
+
+def test_a_change_batch_that_runs_again_changes_nothing(spark, sf_small, scratch):
+    changes = spark.read.parquet(os.path.join(sf_small, "passenger_changes.parquet"))
+    middle = changes.approxQuantile("change_id", [0.5], 0.0)[0]
+    start = registry.passengers(spark, sf_small)
+    for batch_id, part in ((0, f"change_id <= {middle}"), (1, f"change_id > {middle}"), (1, f"change_id > {middle}")):
+        cs.apply_change_batch(changes.where(part), batch_id, start, scratch)
+    assert _rows(cs.current_registry(spark, scratch, start)) == _rows(batch_changes.apply_passenger_changes(spark, sf_small))
+
+
+def test_a_vector_batch_that_runs_again_changes_nothing(spark, sf_small, scratch):
+    vectors = spark.read.parquet(os.path.join(sf_small, "qa_vectors.parquet"))
+    for batch_id, part in ((0, "id % 2 = 0"), (1, "id % 2 = 1"), (1, "id % 2 = 1")):
+        ingest.merge_vector_batch(vectors.where(part), batch_id, scratch + "/versions", scratch + "/rejected")
+    got = spark.read.parquet(ingest.latest_version(spark, scratch + "/versions")).select("id", "vector")
+    assert _rows(got) == _rows(qa.build_qa_vector_index(spark, sf_small))
+
+
+def test_a_later_empty_page_clears_its_records(spark, sf_small, scratch):
+    pages = spark.read.parquet(os.path.join(sf_small, "feed_pages.parquet"))
+    landed = scratch + "/landed"
+    for _ in range(2):
+        ingest.merge_feed_batch(pages, 0, landed, scratch + "/quarantine")
+    before = ingest.landed_records(spark, landed).select("snapshot_id", "page").checkpoint()
+    assert before.count() == feeds.ingest_route_stop_feed(spark, sf_small).count()
+    page = before.first()
+    # A made-up fetch of that page without records.
+    empty = pages.where(f"snapshot_id = {page['snapshot_id']} and page = {page['page']} and http_status = 200").limit(1).selectExpr(
+        "* except (fetch_id, fetched_at, body)", "1000000000L fetch_id", "fetched_at + interval 300 days fetched_at",
+        """'{"result":{"limit":1000,"offset":0,"count":0,"sort":"","results":[]}}' body""").select(*pages.columns)
+    ingest.merge_feed_batch(empty, 1, landed, scratch + "/quarantine")
+    after = ingest.landed_records(spark, landed)
+    here = f"snapshot_id = {page['snapshot_id']} and page = {page['page']}"
+    assert after.where(here).count() == 0 and after.count() == before.where(f"not ({here})").count()
