@@ -10,8 +10,9 @@ long text once per clause.
 from __future__ import annotations
 
 import re
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +47,22 @@ def split_clauses(df: DataFrame, key: str, text: str) -> DataFrame:
         key, F.col("clause_no").cast("int"), "clause")
 
 
+def clause_places(df: DataFrame, key: str, text: str) -> DataFrame:
+    """The clauses of ``split_clauses`` with their own place [start, stop) in the text.
+
+    Delimiters are one character each, so a piece starts after all earlier
+    pieces and their delimiters. A window holds the pieces of one row's text.
+    """
+    pieces = (df.select(key, text).withColumn("_row", F.monotonically_increasing_id())
+              .select(key, "_row", F.posexplode(F.split(text, CLAUSE_SPLIT, -1)).alias("_at", "clause")))
+    so_far = Window.partitionBy("_row").orderBy("_at")
+    length = F.char_length("clause")
+    stop = F.sum(length + 1).over(so_far) - 1
+    return (pieces.select(key, (F.count_if(F.col("clause") != "").over(so_far) - 1).cast("int").alias("clause_no"),
+                          "clause", (stop - length).cast("int").alias("start"), stop.cast("int").alias("stop"))
+            .where("clause <> ''"))
+
+
 def _occurrences_of(text: str | None, needles) -> list[dict]:
     if text is None or needles is None:
         return []

@@ -2,8 +2,8 @@
 
 Cross-validation refits preprocessing on each fold's training part, as a
 pipeline inside the search would, but once per fold rather than once per
-(fold, parameter) pair; the forests of one fold are then fitted in parallel
-driver threads on the cached, already-featurised fold.
+(fold, parameter) pair; the forests are then fitted in parallel driver threads
+on the cached, already-featurised folds.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 MAX_COMBINATIONS = 60
 UNLIMITED_DEPTH = 30  # Spark's deepest tree stands in for "no depth limit".
+ROWS_PER_TASK = 50_000  # Every level of a forest starts all tasks again, so small ones cost more than they save.
 # Default search lists of the random forest.
 RF_DEFAULT_GRID = {
     "n_estimators": [100, 200, 300],
@@ -34,14 +35,14 @@ RF_DEFAULT_GRID = {
 
 def expand_grid(grid: dict[str, list] | None, defaults: dict[str, list] = RF_DEFAULT_GRID,
                 max_combinations: int = MAX_COMBINATIONS) -> list[dict]:
-    """Every combination, names in the order of ``defaults`` with the last name varying fastest.
+    """Every combination, parameters sorted by name with the last one varying fastest.
 
     Omitted names take their default list; repeated values are dropped,
     keeping order. Invalid values and oversized grids are rejected before any
     training starts.
     """
     merged: dict[str, list] = {}
-    for name in dict.fromkeys([*defaults, *(grid or {})]):
+    for name in sorted({*defaults, *(grid or {})}):
         values = (grid or {}).get(name) or defaults.get(name) or []
         seen: list = []
         for v in values:
@@ -99,35 +100,64 @@ def accuracy(predictions: DataFrame, label: str = "label", pred: str = "predicti
     return float(row["a"] or 0.0)
 
 
-def cross_validate(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
-                   combos: list[dict], make_estimator: Callable[[dict], Estimator],
-                   parallelism: int = 8) -> list[float]:
-    """Mean accuracy over k folds for each parameter combination.
+def forest_accuracies(train: DataFrame, valid: DataFrame, params: dict, sizes: list[int],
+                      make_forest: Callable[[dict, int], RandomForestClassifier], seed: int) -> dict[int, float]:
+    """Accuracy on ``valid`` of forests of several ``sizes`` that share their trees.
+
+    Each larger forest adds a block of new trees to the one before. A forest's
+    probability is the mean over its trees, so the blocks' probabilities, weighted
+    by their trees, give that of every size without fitting any tree twice.
+    """
+    scored, votes, trees, measures = valid.select("features", "label"), F.lit(0.0), 0, []
+    for size in sorted(set(sizes)):
+        forest = make_forest(params | {"n_estimators": size - trees}, seed + trees)
+        # Only the probability is needed of each block.
+        forest.setProbabilityCol(f"p{size}").setPredictionCol("").setRawPredictionCol("")
+        scored = forest.fit(train).transform(scored)
+        votes = votes + positive_probability(f"p{size}") * (size - trees)
+        right = (votes / size > 0.5) == (F.col("label") == 1)
+        measures.append(F.avg(right.cast("double")).alias(str(size)))
+        trees = size
+    row = scored.agg(*measures).first()
+    return {size: float(row[str(size)] or 0.0) for size in sizes}
+
+
+def cross_validate_forests(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
+                           combos: list[dict], make_forest: Callable[[dict, int], RandomForestClassifier],
+                           seed: int = 42, parallelism: int = 8) -> list[float]:
+    """Mean accuracy over k folds for each parameter combination of a random forest.
 
     For each fold, ``featurize(train_part)`` returns a function that turns
     rows into a featurised frame; both parts are cached for the fits.
+    Combinations that differ only in ``n_estimators`` share their trees, and the
+    fits of all folds go through one pool, so no thread waits for a fold to end.
     """
-    scores = [[0.0] * k for _ in combos]
-    for f in range(k):
-        train = df.where(F.col(fold_col) != f)
-        valid = df.where(F.col(fold_col) == f)
+    families: dict[tuple, list[int]] = {}
+    for i, combo in enumerate(combos):
+        families.setdefault(tuple((n, v) for n, v in combo.items() if n != "n_estimators"), []).append(i)
+    tasks = math.ceil(df.count() / ROWS_PER_TASK) or 1
+
+    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
+        train = df.where(F.col(fold_col) != fold)
         apply = featurize(train)
-        tr = apply(train).cache()
-        va = apply(valid).cache()
-
-        def run(i: int) -> tuple[int, float]:
-            model = make_estimator(combos[i]).fit(tr)
-            return i, accuracy(model.transform(va))
-        # Start the costliest fits first so the pool is not left waiting on one deep forest.
-        def cost(i: int) -> float:
-            c = combos[i]
-            return float(c.get("n_estimators", 1) or 1) * float(c.get("max_depth") or UNLIMITED_DEPTH)
-        order = sorted(range(len(combos)), key=cost, reverse=True)
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for i, acc in pool.map(run, order):
-                scores[i][f] = acc
-        tr.unpersist()
-        va.unpersist()
+        return tuple(apply(part).select("features", "label").coalesce(tasks).cache()
+                     for part in (train, df.where(F.col(fold_col) == fold)))
+
+    def run(job: tuple[tuple, int]) -> None:
+        family, fold = job
+        found = forest_accuracies(*parts[fold], dict(family), [combos[i]["n_estimators"] for i in families[family]],
+                                  make_forest, seed)
+        for i in families[family]:
+            scores[i][fold] = found[combos[i]["n_estimators"]]
+
+    scores = [[0.0] * k for _ in combos]
+    # Deep forests cost most; starting them first keeps the pool busy to the end.
+    order = sorted(families, key=lambda family: -(dict(family).get("max_depth") or UNLIMITED_DEPTH))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(prepare, range(k)))
+        list(pool.map(run, [(family, fold) for family in order for fold in range(k)]))
+    for part in itertools.chain(*parts):
+        part.unpersist()
     return [sum(s) / k for s in scores]
 
 
@@ -181,12 +211,20 @@ FEATURE_BUILDERS: dict[str, Callable[[DataFrame, dict], DataFrame]] = {}
 
 
 def save_model(model: PipelineModel, report: DataFrame, path: str) -> str:
-    """Save the fitted pipeline and its report side by side under ``path``."""
-    model.write().overwrite().save(f"{path}/model")
-    report.coalesce(1).write.mode("overwrite").json(f"{path}/report", ignoreNullFields=False)
+    """Save the fitted pipeline and then its report under ``path``, which must be new."""
+    model.save(f"{path}/model")
+    report.coalesce(1).write.json(f"{path}/report", ignoreNullFields=False)
     return path
 
 
+def newest_model(spark, folder: str) -> str | None:
+    """The path below ``folder`` where a model and its report were last saved in full, if any."""
+    reports = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/report/_SUCCESS")
+    found = reports.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(reports)
+    newest = max(found or [], key=lambda status: status.getModificationTime(), default=None)
+    return newest and newest.getPath().getParent().getParent().toString()
+
+
 def load_model(spark, path: str) -> tuple[PipelineModel, DataFrame] | None:
     """Load the pipeline and report only when both were saved; else None."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import url_quote
@@ -56,6 +56,10 @@ def highlight_book_texts(spark: SparkSession, base: str) -> DataFrame:
     return spans.select(KEY, tx.mark_spans(F.col("text"), F.col("spans")).alias("html"))
 
 
+def speech_file_name(clause: Column, lang: str = SPEECH_LANG) -> Column:
+    return F.concat(F.sha2(F.concat(F.lit(lang + "\n"), clause), 256), F.lit(".mp3"))
+
+
 def speech_manifest(clauses: DataFrame, lang: str = SPEECH_LANG, url_prefix: str = SPEECH_URL) -> DataFrame:
     """One synthesis request per distinct clause: URL, output file name, books using it.
 
@@ -64,16 +68,21 @@ def speech_manifest(clauses: DataFrame, lang: str = SPEECH_LANG, url_prefix: str
     """
     per_clause = clauses.select("clause", KEY).distinct().groupBy("clause").agg(
         F.count(F.lit(1)).cast("long").alias("books"))
-    name = F.concat(F.sha2(F.concat(F.lit(lang + "\n"), F.col("clause")), 256), F.lit(".mp3"))
     return per_clause.select("clause", F.lit(lang).alias("lang"),
                              F.concat(F.lit(url_prefix), url_quote(F.col("clause"))).alias("url"),
-                             name.alias("file_name"), "books")
+                             speech_file_name(F.col("clause"), lang).alias("file_name"), "books")
 
 
 def book_speech_manifest(spark: SparkSession, base: str) -> DataFrame:
     return speech_manifest(split_book_clauses(spark, base))
 
 
+def build_reading_playlists(spark: SparkSession, base: str) -> DataFrame:
+    """Every book's clauses in order, each with its audio file and the place to highlight."""
+    return tx.clause_places(books(spark, base), KEY, "text").select(
+        KEY, "clause_no", "clause", speech_file_name(F.col("clause")).alias("file_name"), "start", "stop")
+
+
 def write_speech_manifest(spark: SparkSession, base: str, path: str) -> str:
     """Write the manifest as a Parquet table for the synthesis service."""
     book_speech_manifest(spark, base).write.mode("errorifexists").parquet(path)
@@ -117,3 +126,15 @@ SELECT doc_id, clause_no,
   CAST(list_sum(list_transform(ps[1:i], lambda x: length(x))) + i * l AS INTEGER) AS stop
 FROM e
 """
+
+BUILD_READING_PLAYLISTS_SQL = """
+WITH p AS (
+  SELECT doc_id, unnest(string_split_regex(text, '[\\n,.，。　]')) AS clause,
+         unnest(generate_series(1, len(string_split_regex(text, '[\\n,.，。　]')))) AS i
+  FROM book_texts WHERE text IS NOT NULL),
+s AS (SELECT doc_id, clause, i, sum(length(clause) + 1) OVER (PARTITION BY doc_id ORDER BY i) - 1 AS stop FROM p)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY i) - 1 AS INTEGER) AS clause_no, clause,
+       sha256('zh-TW' || chr(10) || clause) || '.mp3' AS file_name,
+       CAST(stop - length(clause) AS INTEGER) AS start, CAST(stop AS INTEGER) AS stop
+FROM s WHERE clause <> ''
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
-import os
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +18,7 @@ from quarry.operators import training as tr
 from quarry.operators.features import stratified_folds as assign_folds
 from quarry.plans import features as fp
 from quarry.plans.registry import passengers, training_rows
-from quarry.session import shared_dir
+from quarry.session import run_dir, shared_dir
 
 LABEL = "survived"
 KEY = "passenger_id"
@@ -32,7 +32,7 @@ REPORT_SCHEMA = (
     "name string, n_samples bigint, holdout_rows bigint, best_params map<string,string>, cv_score double, "
     "test_accuracy double, precision double, recall double, f1 double, auc double, "
     "confusion_matrix array<array<bigint>>, roc_points array<struct<fpr:double,tpr:double>>, "
-    "started_at timestamp, finished_at timestamp")
+    "started_at timestamp, finished_at timestamp, position int")
 REPORT_COLUMNS = [c.split()[0] for c in REPORT_SCHEMA.split(", ")[:12]]
 
 
@@ -104,8 +104,8 @@ def holdout_report(pred: DataFrame) -> dict:
 def grid_scores(train: DataFrame, grid: dict | None = None, parallelism: int = 8) -> tuple[list[dict], list[float]]:
     combos = tr.expand_grid(grid)
     folded = assign_folds(train, LABEL, KEY, fp.FOLDS, fp.SEED).cache()
-    scores = tr.cross_validate(folded, "fold", fp.FOLDS, featurize_on, combos,
-                               lambda p: tr.random_forest(p, N_FEATURES, fp.SEED), parallelism)
+    scores = tr.cross_validate_forests(folded, "fold", fp.FOLDS, featurize_on, combos,
+                                       lambda p, seed: tr.random_forest(p, N_FEATURES, seed), fp.SEED, parallelism)
     folded.unpersist()
     return combos, scores
 
@@ -128,8 +128,7 @@ def grid_search_random_forest(spark: SparkSession, base: str) -> DataFrame:
     The search is the one the champion training runs; its table is saved
     beside the champion and reused.
     """
-    champion(spark, base)
-    return spark.read.schema(CV_SCHEMA).parquet(f"{model_dir(spark, base)}/cv")
+    return spark.read.schema(CV_SCHEMA).parquet(f"{champion_path(spark, base)}/cv")
 
 
 def train_and_evaluate(spark: SparkSession, base: str, candidates: dict[str, dict | None] | None = None,
@@ -162,54 +161,67 @@ def train_and_evaluate(spark: SparkSession, base: str, candidates: dict[str, dic
         reports.append(report)
         models.append(model)
     finished = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    rows = [{**r, "started_at": started, "finished_at": finished} for r in reports]
+    rows = [{**r, "started_at": started, "finished_at": finished, "position": i} for i, r in enumerate(reports)]
     report_df = spark.createDataFrame([tuple(r[c.split()[0]] for c in REPORT_SCHEMA.split(", ")) for r in rows],
                                       REPORT_SCHEMA)
     champ = max(range(len(reports)), key=lambda i: (reports[i]["test_accuracy"], -i))
     return report_df, models[champ], tables[champ]
 
 
-def model_dir(spark: SparkSession, base: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
+def model_folder(spark: SparkSession, base: str) -> str:
+    """Where models of the registry at ``base`` are saved; other rows or settings lead to another folder."""
+    rows = passengers(spark, base)
+    content = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    settings = (tr.RF_DEFAULT_GRID, fp.SEED, fp.FOLDS, fp.TEST_SIZE)
+    digest = hashlib.sha1(repr((tuple(content), settings)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/models/passenger-{digest}"
 
 
+def train_champion(spark: SparkSession, base: str) -> str:
+    """Train, then save the champion, its search table and its report; returns their path."""
+    path = f"{model_folder(spark, base)}/{uuid.uuid4().hex[:12]}"
+    report, model, cv = train_and_evaluate(spark, base)
+    cv.write.parquet(f"{path}/cv")
+    return tr.save_model(model, report, path)
+
+
+def champion_path(spark: SparkSession, base: str) -> str:
+    """The newest champion for the registry as it is now, trained first when there is none."""
+    return tr.newest_model(spark, model_folder(spark, base)) or train_champion(spark, base)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REPORT_SCHEMA).json(f"{path}/report")
+
+
 def champion(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]:
-    """The saved champion for these tables, training and saving it when absent."""
-    path = model_dir(spark, base)
-    loaded = tr.load_model(spark, path)
-    if loaded is None:
-        report, model, cv = train_and_evaluate(spark, base)
-        cv.write.mode("overwrite").parquet(f"{path}/cv")
-        tr.save_model(model, report, path)
-        loaded = tr.load_model(spark, path)
-    model, _ = loaded
-    report = spark.read.schema(REPORT_SCHEMA).json(f"{path}/report")
-    return model, report
+    """The saved champion and its report."""
+    path = champion_path(spark, base)
+    return tr.load_model(spark, path)[0], read_report(spark, path)
 
 
 def train_passenger_model(spark: SparkSession, base: str) -> DataFrame:
-    """The run report of the champion search, one row per candidate."""
-    _, report = champion(spark, base)
-    return report.select(*REPORT_COLUMNS)
+    """Search, train and save a new champion; returns the run's report, one row per candidate."""
+    return read_report(spark, train_champion(spark, base)).select(*REPORT_COLUMNS)
 
 
 def select_champion(spark: SparkSession, base: str) -> DataFrame:
     """The candidate with the highest holdout accuracy; the earliest wins a tie."""
-    report = train_passenger_model(spark, base).withColumn("_pos", F.monotonically_increasing_id())
-    return report.orderBy(F.col("test_accuracy").desc(), F.col("_pos").asc()).limit(1).select(
+    report = read_report(spark, champion_path(spark, base))
+    return report.orderBy(F.col("test_accuracy").desc(), "position").limit(1).select(
         "name", "test_accuracy", "cv_score")
 
 
 def persist_passenger_model(spark: SparkSession, base: str) -> DataFrame:
-    """Save the champion with its report, load both back, and confirm they agree.
+    """Save the champion with its report at a new path, load both back, and confirm they agree.
 
     One row per candidate of the loaded report, with the saved path and
-    whether the reloaded pipeline reproduces the holdout probabilities.
+    whether the reloaded pipeline reproduces the holdout probabilities of the
+    one in memory.
     """
     model, report = champion(spark, base)
-    path = model_dir(spark, base)
-    reloaded, _ = tr.load_model(spark, path)
+    path = tr.save_model(model, report, run_dir(spark, "passenger-model"))
+    reloaded, report = tr.load_model(spark, path)[0], read_report(spark, path)
     test = registry_split(spark, base).where(F.col("split") == "test")
     a = with_prediction(model.transform(test)).select(KEY, F.col("probability_1").alias("a"))
     b = with_prediction(reloaded.transform(test)).select(KEY, F.col("probability_1").alias("b"))

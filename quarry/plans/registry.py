@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import string
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import paging, validation
 from quarry.operators.validation import Rule
-from quarry.sources.tables import read_table
+from quarry.session import run_dir
+from quarry.sources.csv_files import read_csv
+from quarry.sources.tables import read_table, write_snapshot
 
 KEY = "passenger_id"
 
@@ -123,6 +126,30 @@ def load_passenger_registry(spark: SparkSession, base: str) -> DataFrame:
     return registry_violations(passengers(spark, base))
 
 
+class LoadRefused(ValueError):
+    """An export breaks registry rules; the message names them."""
+
+
+def load_registry(spark: SparkSession, export: str, path: str) -> str:
+    """Write the CSV ``export`` as a new snapshot at ``path``, or write nothing and raise ``LoadRefused``."""
+    rows = read_csv(spark, export, PASSENGER_SCHEMA)
+    broken = validation.rule_counts(rows, REGISTRY_RULES).where("broken_rows > 0").orderBy("rule").collect()
+    if broken:
+        raise LoadRefused(", ".join(f"{r['rule']} ({r['broken_rows']} rows)" for r in broken))
+    return write_snapshot(rows, path, [KEY])
+
+
+def load_in_turn(spark: SparkSession, exports: list[str]) -> DataFrame:
+    """The registry after loading each export; a refused one leaves the snapshot before it in place."""
+    snapshot = None
+    for export in exports:
+        try:
+            snapshot = load_registry(spark, export, run_dir(spark, "registry"))
+        except LoadRefused as refused:
+            logging.getLogger(__name__).warning("%s was not loaded: %s", export, refused)
+    return spark.read.parquet(snapshot) if snapshot else spark.createDataFrame([], PASSENGER_SCHEMA)
+
+
 def passenger_rule_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows breaking each registry rule."""
     return validation.rule_counts(passengers(spark, base), REGISTRY_RULES)

@@ -3,6 +3,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+
 from quarry.operators import training as tr
 from quarry.sources.feeds import plan_pages, read_paged_feed
 
@@ -34,7 +36,18 @@ def test_grid_validation():
     with pytest.raises(ValueError):
         tr.expand_grid({"min_samples_split": [1]})
     grid = tr.expand_grid({"min_samples_split": [5, 5, 7]})
-    assert [g["min_samples_split"] for g in grid[:2]] == [5, 7]
+    assert list(grid[0]) == ["max_depth", "min_samples_split", "n_estimators"]
+    assert [(g["min_samples_split"], g["n_estimators"]) for g in grid[:4]] == [(5, 100), (5, 200), (5, 300), (7, 100)]
+
+
+def test_forests_that_share_trees_learn_the_rule(spark):
+    rows = [([float(i % 10), float(i % 7)], float(i % 10 > 4), i // 10 % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "f array<double>, label double, fold int").withColumn(
+        "features", array_to_vector("f"))
+    combos = tr.expand_grid({"n_estimators": [2, 5], "max_depth": [3], "min_samples_split": [2]})
+    scores = tr.cross_validate_forests(df, "fold", 2, lambda train: lambda part: part, combos,
+                                       lambda p, seed: tr.random_forest(p, 2, seed))
+    assert len(scores) == 2 and all(0.9 < s <= 1 for s in scores)
 
 
 def test_logistic_regression_reaches_the_optimum(spark):
@@ -49,7 +62,6 @@ def test_logistic_regression_reaches_the_optimum(spark):
         grad = c * xa.T @ (p - y) + np.r_[w[:3], 0.0]
         hess = c * (xa.T * (p * (1 - p))) @ xa + np.diag([1.0, 1.0, 1.0, 0.0])
         w -= np.linalg.solve(hess, grad)
-    from pyspark.ml.functions import array_to_vector
     df = spark.createDataFrame([([float(v) for v in r], float(t)) for r, t in zip(x, y)],
                                "f array<double>, label double").select(array_to_vector("f").alias("features"), "label")
     model = tr.logistic_regression(c, 300).fit(df)
