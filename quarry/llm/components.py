@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.prefix_sums import materialize
@@ -13,18 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round merges each node into the neighbour of lowest random rank and
     redraws the links between the merged nodes, so long chains and large stars
-    alike shrink by a constant share per round. All steps are aggregates and
-    equi-joins; a node with many links is never gathered in one place. Loops are
-    allowed; no links give no rows.
+    alike shrink quickly. All steps are aggregates and equi-joins; a node with
+    many links is never gathered in one place. Ranks stay the same in all rounds,
+    so Spark compiles the code of a round once. Loops are allowed; no links give
+    no rows.
     """
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
+
     links = materialize(links.where(F.col("a") != F.col("b")).distinct())
     labels = materialize(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                          .withColumn("label", F.col("node")))
-    round_no = 0
     while not links.isEmpty():
-        def ranked(node: str, seed: int = round_no):
-            return F.struct(F.xxhash64(F.col(node), F.lit(seed)).alias("rank"), F.col(node).alias("node"))
-
         both = links.select("a", "b").union(links.select("b", "a"))
         merged = materialize(both.groupBy("a").agg(F.min(ranked("b")).alias("best"))
                              .select(F.col("a").alias("old"),
@@ -36,6 +36,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(links.join(first, "a").join(second, "b").where("new_a <> new_b")
                             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
                             .distinct())
-        round_no += 1
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return labels.join(smallest, "label").select("node", "component")
