@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from quarry.plans import qa, reports
 from quarry.functions import vectors as vf
 from quarry.operators import conversations as cv
 from quarry.operators import vectors as vx
@@ -49,3 +50,11 @@ def test_history_json_keeps_nulls_and_round_trips(spark, sf_small, scratch):
     requested = exported.select("conv_id").union(spark.createDataFrame([(-1,)], "conv_id long"))
     loaded = cv.read_history_files(spark, scratch + "/h", requested)
     assert loaded.count() == sum(len(json.loads(r["history_json"])) for r in exported.collect())
+
+
+def test_audit_counts_the_searchable_ids(spark, sf_small):
+    rows = reports.audit_qa_index(spark, sf_small).collect()
+    indexed = {r["id"] for r in qa.build_qa_vector_index(spark, sf_small).select("id").collect()}
+    assert len({r["id"] for r in rows}) == len(rows)
+    assert {r["id"] for r in rows if r["well_formed"] > 0} == indexed
+    assert {"ok", "missing"} <= {r["status"] for r in rows} <= {"ok", "missing", "orphan", "unusable", "zero"}
