@@ -79,12 +79,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(full, F.struct("captured_at", "record_id", *[c.alias(n) for n, c in checks.items()])).alias("response")))
     agree = [F.col(f"own.{n}") == F.col(f"source.{n}") for n in checks]
     same = F.coalesce(*agree, F.lit(False))  # the strongest validator that both have decides
-    found = latest_response(slim).where(F.col("kind") == "revisit").select(
+    found = materialize(latest_response(slim).where(F.col("kind") == "revisit").select(
         "record_id", F.when(F.col("source").isNull(), "missing").when(same, "resolved").otherwise("changed").alias("state"),
-        F.when(same, F.col("source.record_id")).alias("source_id"))
+        F.when(same, F.col("source.record_id")).alias("source_id")))
     sources = records.select(F.col("record_id").alias("source_id"), F.col("status").alias("_status"),
                              F.col("headers").alias("_headers"), F.col("digest").alias("_digest"))
-    joined = records.join(found, "record_id", "left").join(sources, "source_id", "left")
+    # Only resolved revisits look up a source: all others would meet in one task under the null key.
+    completed = found.where("source_id is not null").join(sources, "source_id").unionByName(
+        found.where("source_id is null"), allowMissingColumns=True)
+    joined = records.join(completed, "record_id", "left")
     updates = F.filter("headers", lambda h: ~F.lower(h["name"]).isin(*FIXED_HEADERS))
     names = F.transform(updates, lambda h: F.lower(h["name"]))
     stored = F.filter("_headers", lambda h: ~F.array_contains(names, F.lower(h["name"])))
