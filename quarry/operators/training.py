@@ -13,6 +13,7 @@ import json
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -33,6 +34,21 @@ RF_DEFAULT_GRID = {
 }
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A kind of model to tune: the settings to try, the earlier the better on a tie.
+
+    ``fit`` takes settings and featurised rows and returns a fitted model.
+    ``search`` may score all settings at once where they can share work; it takes
+    what ``cross_validate`` takes, without ``fit``.
+    """
+
+    name: str
+    combos: list[dict]
+    fit: Callable[[dict, DataFrame], Model]
+    search: Callable[..., list[float]] | None = None
+
+
 def expand_grid(grid: dict[str, list] | None, defaults: dict[str, list] = RF_DEFAULT_GRID,
                 max_combinations: int = MAX_COMBINATIONS) -> list[dict]:
     """Every combination, parameters sorted by name with the last one varying fastest.
@@ -95,6 +111,19 @@ def logistic_regression(c: float, n_rows: int, weight_col: str | None = None) ->
     return lr
 
 
+def fit_logistic(params: dict, rows: DataFrame) -> Model:
+    """Logistic regression with ``C`` and ``class_weight``, none or balanced.
+
+    Balanced rows weigh n / (2 n_c), n_c being the rows of their class, so both classes count alike.
+    """
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}  # one row per class
+    n = sum(sizes.values())
+    if params.get("class_weight", "none") == "none":
+        return logistic_regression(params["C"], n).fit(rows)
+    weight = F.lit(n / 2) / F.when(F.col("label") == 1, sizes.get(1.0, 0)).otherwise(sizes.get(0.0, 0))
+    return logistic_regression(params["C"], n, "weight").fit(rows.withColumn("weight", weight))
+
+
 def accuracy(predictions: DataFrame, label: str = "label", pred: str = "prediction") -> float:
     row = predictions.agg(F.avg((F.col(label) == F.col(pred)).cast("double")).alias("a")).first()
     return float(row["a"] or 0.0)
@@ -122,6 +151,32 @@ def forest_accuracies(train: DataFrame, valid: DataFrame, params: dict, sizes: l
     return {size: float(row[str(size)] or 0.0) for size in sizes}
 
 
+def fold_parts(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
+               pool: ThreadPoolExecutor) -> list[tuple[DataFrame, DataFrame]]:
+    """The cached, featurised training and validation rows of each fold."""
+    tasks = math.ceil(df.count() / ROWS_PER_TASK) or 1
+
+    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
+        train = df.where(F.col(fold_col) != fold)
+        apply = featurize(train)
+        return tuple(apply(part).select("features", "label").coalesce(tasks).cache()
+                     for part in (train, df.where(F.col(fold_col) == fold)))
+
+    return list(pool.map(prepare, range(k)))
+
+
+def cross_validate(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
+                   combos: list[dict], fit: Callable[[dict, DataFrame], Model], parallelism: int = 8) -> list[float]:
+    """Mean accuracy over k folds for each of ``combos``, each fitted on its own."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = fold_parts(df, fold_col, k, featurize, pool)
+        found = list(pool.map(lambda job: accuracy(fit(job[0], job[1][0]).transform(job[1][1])),
+                              itertools.product(combos, parts)))
+    for part in itertools.chain(*parts):
+        part.unpersist()
+    return [sum(found[i * k:(i + 1) * k]) / k for i in range(len(combos))]
+
+
 def cross_validate_forests(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
                            combos: list[dict], make_forest: Callable[[dict, int], RandomForestClassifier],
                            seed: int = 42, parallelism: int = 8) -> list[float]:
@@ -135,13 +190,6 @@ def cross_validate_forests(df: DataFrame, fold_col: str, k: int, featurize: Call
     families: dict[tuple, list[int]] = {}
     for i, combo in enumerate(combos):
         families.setdefault(tuple((n, v) for n, v in combo.items() if n != "n_estimators"), []).append(i)
-    tasks = math.ceil(df.count() / ROWS_PER_TASK) or 1
-
-    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
-        train = df.where(F.col(fold_col) != fold)
-        apply = featurize(train)
-        return tuple(apply(part).select("features", "label").coalesce(tasks).cache()
-                     for part in (train, df.where(F.col(fold_col) == fold)))
 
     def run(job: tuple[tuple, int]) -> None:
         family, fold = job
@@ -154,7 +202,7 @@ def cross_validate_forests(df: DataFrame, fold_col: str, k: int, featurize: Call
     # Deep forests cost most; starting them first keeps the pool busy to the end.
     order = sorted(families, key=lambda family: -(dict(family).get("max_depth") or UNLIMITED_DEPTH))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(prepare, range(k)))
+        parts = fold_parts(df, fold_col, k, featurize, pool)
         list(pool.map(run, [(family, fold) for family in order for fold in range(k)]))
     for part in itertools.chain(*parts):
         part.unpersist()

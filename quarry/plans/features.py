@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import features as fx
 from quarry.plans.registry import REGISTRY_TRAINING_ROWS_SQL, passengers, training_rows
+from quarry.sources.csv_files import read_uploads
+from quarry.sources.files import read_attachments
 from quarry.sources.tables import read_table
 
 LABEL = "survived"
@@ -22,6 +24,8 @@ NUMBER_INPUTS = {"pclass": "int", "age": "double", "sibsp": "int", "parch": "int
 TEXT_INPUTS = ["sex", "embarked"]
 INPUT_DEFAULTS = {"sibsp": 0, "parch": 0}
 REQUIRED_INPUTS = ["pclass", "sex"]
+# Other columns of an upload that scoring passes on.
+UPLOAD_EXTRAS = ("row_id", "row_no", "name", "ticket")
 MEDIAN_COLUMNS = ["age", "fare"]
 MODE_COLUMNS = ["pclass", "sex", "embarked", "sibsp", "parch"]
 CATEGORY_COLUMNS = ["sex", "embarked"]
@@ -43,6 +47,20 @@ def coerce_score_requests(spark: SparkSession, base: str) -> DataFrame:
     return coerce_requests(read_table(spark, base, "score_requests"))
 
 
+def land_uploads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Scoring rows of all ``UPLOAD_ID.csv`` files in ``folder``, and the files refused.
+
+    A file that lacks a model input is refused whole, with every missing input
+    named. Cells stay text as uploaded; empty and NaN cells are null.
+    """
+    found = read_uploads(read_attachments(spark, folder, "*.csv"), tuple(SCORE_INPUTS), UPLOAD_EXTRAS)
+    rows = found.where("missing is null").select(
+        F.col("row_id").cast("long").alias("row_id"),
+        F.regexp_extract("file_name", r"^(\d+)\.csv$", 1).cast("long").alias("upload_id"),
+        F.col("row_no").cast("int").alias("row_no"), *SCORE_INPUTS, "name", "ticket")
+    return rows, found.where("missing is not null").select("file_name", "missing")
+
+
 def registry_train(spark: SparkSession, base: str) -> DataFrame:
     return training_rows(passengers(spark, base))
 

@@ -6,16 +6,18 @@ from __future__ import annotations
 import datetime
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import percent_text
 from quarry.operators import evaluation as ev
 from quarry.operators import training as tr
 from quarry.operators.features import stratified_folds as assign_folds
+from quarry.operators.ranking import with_position
 from quarry.plans import features as fp
 from quarry.plans.registry import passengers, training_rows
 from quarry.session import run_dir, shared_dir
@@ -26,6 +28,10 @@ N_FEATURES = len(fp.FEATURE_NAMES)
 # Reference forest of the single-fit report.
 RF_FIXED = {"n_estimators": 200, "max_depth": None, "min_samples_split": 20}
 LOGISTIC_C = 0.1
+# Settings searched for the logistic regression.
+LOGISTIC_CS = (0.01, 0.1, 1.0, 10.0)
+CLASS_WEIGHTS = ("none", "balanced")
+SHUFFLES = 5
 # Labels shown for the predicted class: survived, did not survive.
 CLASS_TEXT = {1: "存活", 0: "未存活"}
 REPORT_SCHEMA = (
@@ -101,13 +107,29 @@ def holdout_report(pred: DataFrame) -> dict:
     }
 
 
-def grid_scores(train: DataFrame, grid: dict | None = None, parallelism: int = 8) -> tuple[list[dict], list[float]]:
-    combos = tr.expand_grid(grid)
+def forest_candidate(grid: dict | None = None) -> tr.Candidate:
+    """Random forests over ``grid``; omitted parameters take their default lists."""
+    def make(params: dict, seed: int = fp.SEED):
+        return tr.random_forest(params, N_FEATURES, seed)
+
+    return tr.Candidate("RandomForest", tr.expand_grid(grid), lambda params, rows: make(params).fit(rows),
+                        lambda *args, parallelism: tr.cross_validate_forests(*args, make, fp.SEED, parallelism))
+
+
+def logistic_candidate(cs: tuple = LOGISTIC_CS, weights: tuple = CLASS_WEIGHTS) -> tr.Candidate:
+    """Logistic regressions over every C and class weighting."""
+    return tr.Candidate("LogisticRegression", [{"C": c, "class_weight": w} for c in cs for w in weights],
+                        tr.fit_logistic)
+
+
+def grid_scores(train: DataFrame, candidate: tr.Candidate, parallelism: int = 8) -> list[float]:
+    """Cross-validated accuracy of each of the candidate's settings."""
     folded = assign_folds(train, LABEL, KEY, fp.FOLDS, fp.SEED).cache()
-    scores = tr.cross_validate_forests(folded, "fold", fp.FOLDS, featurize_on, combos,
-                                       lambda p, seed: tr.random_forest(p, N_FEATURES, seed), fp.SEED, parallelism)
+    args = folded, "fold", fp.FOLDS, featurize_on, candidate.combos
+    scores = (candidate.search(*args, parallelism=parallelism) if candidate.search
+              else tr.cross_validate(*args, candidate.fit, parallelism))
     folded.unpersist()
-    return combos, scores
+    return scores
 
 
 CV_SCHEMA = "n_estimators int, max_depth int, min_samples_split int, mean_accuracy double, rank int"
@@ -131,41 +153,37 @@ def grid_search_random_forest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(CV_SCHEMA).parquet(f"{champion_path(spark, base)}/cv")
 
 
-def train_and_evaluate(spark: SparkSession, base: str, candidates: dict[str, dict | None] | None = None,
-                       parallelism: int = 8) -> tuple[DataFrame, PipelineModel, DataFrame]:
+def train_and_evaluate(spark: SparkSession, base: str, candidates: list[tr.Candidate],
+                       parallelism: int = 8) -> tuple[DataFrame, PipelineModel, list[list[float]]]:
     """Split, tune each candidate by 5-fold CV, refit, evaluate on the holdout.
 
-    ``candidates`` maps a name to its parameter grid (None for defaults);
-    every grid is validated before any training. Returns the report (one row
-    per candidate, in candidate order) and the champion pipeline.
+    Returns the report (one row per candidate, in order), the pipeline of the
+    champion, and the cross-validated accuracy of every candidate's settings.
     """
-    candidates = candidates or {"RandomForest": None}
-    grids = {name: tr.expand_grid(grid) for name, grid in candidates.items()}
     started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     split = registry_split(spark, base).checkpoint()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     n_samples, holdout = split.count(), test.count()
-    reports, models, tables = [], [], []
-    for name, grid in candidates.items():
-        combos, scores = grid_scores(train, grid, parallelism)
-        tables.append(grid_table(spark, combos, scores))
-        best = max(range(len(combos)), key=lambda i: (scores[i], -i))
-        pipeline = Pipeline(stages=[tr.Featurizer("passenger"), tr.random_forest(combos[best], N_FEATURES, fp.SEED)])
-        model = pipeline.fit(train)
-        pred = with_prediction(model.transform(test))
-        report = {"name": name, "n_samples": n_samples, "holdout_rows": holdout,
-                  "best_params": {k: (None if v is None else str(v)) for k, v in combos[best].items()},
-                  "cv_score": scores[best], **holdout_report(pred)}
-        del grids[name]
-        reports.append(report)
+    featurizer = tr.Featurizer("passenger").fit(train)
+    rows = featurizer.transform(train)
+    reports, models, searches = [], [], []
+    for candidate in candidates:
+        scores = grid_scores(train, candidate, parallelism)
+        best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+        settings = candidate.combos[best]
+        model = PipelineModel([featurizer, candidate.fit(settings, rows)])
+        reports.append({"name": candidate.name, "n_samples": n_samples, "holdout_rows": holdout,
+                        "best_params": {k: (None if v is None else str(v)) for k, v in settings.items()},
+                        "cv_score": scores[best], **holdout_report(with_prediction(model.transform(test)))})
         models.append(model)
+        searches.append(scores)
     finished = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    rows = [{**r, "started_at": started, "finished_at": finished, "position": i} for i, r in enumerate(reports)]
-    report_df = spark.createDataFrame([tuple(r[c.split()[0]] for c in REPORT_SCHEMA.split(", ")) for r in rows],
-                                      REPORT_SCHEMA)
+    lines = [{**r, "started_at": started, "finished_at": finished, "position": i} for i, r in enumerate(reports)]
+    report = spark.createDataFrame([tuple(r[c.split()[0]] for c in REPORT_SCHEMA.split(", ")) for r in lines],
+                                   REPORT_SCHEMA)
     champ = max(range(len(reports)), key=lambda i: (reports[i]["test_accuracy"], -i))
-    return report_df, models[champ], tables[champ]
+    return report, models[champ], searches
 
 
 def model_folder(spark: SparkSession, base: str) -> str:
@@ -180,8 +198,9 @@ def model_folder(spark: SparkSession, base: str) -> str:
 def train_champion(spark: SparkSession, base: str) -> str:
     """Train, then save the champion, its search table and its report; returns their path."""
     path = f"{model_folder(spark, base)}/{uuid.uuid4().hex[:12]}"
-    report, model, cv = train_and_evaluate(spark, base)
-    cv.write.parquet(f"{path}/cv")
+    forests = forest_candidate()
+    report, model, (scores,) = train_and_evaluate(spark, base, [forests])
+    grid_table(spark, forests.combos, scores).write.parquet(f"{path}/cv")
     return tr.save_model(model, report, path)
 
 
@@ -205,6 +224,55 @@ def train_passenger_model(spark: SparkSession, base: str) -> DataFrame:
     return read_report(spark, train_champion(spark, base)).select(*REPORT_COLUMNS)
 
 
+def compare_candidates(spark: SparkSession, base: str, candidates: list[tr.Candidate]) -> DataFrame:
+    """Train all ``candidates``, save the best with the report of all, and return that report.
+
+    ``champion`` marks the highest holdout accuracy, the first on a tie.
+    """
+    report, model, _ = train_and_evaluate(spark, base, candidates)
+    path = tr.save_model(model, report, run_dir(spark, "compared-models"))
+    best = Window.orderBy(F.desc("test_accuracy"), "position")  # one row per candidate
+    return read_report(spark, path).withColumn("champion", F.row_number().over(best) == 1).select(
+        "name", "best_params", "cv_score", "test_accuracy", "precision", "recall", "f1", "auc", "champion")
+
+
+def compare_survival_models(spark: SparkSession, base: str) -> DataFrame:
+    """Random forests against logistic regressions, each tuned on its own grid."""
+    return compare_candidates(spark, base, [forest_candidate(), logistic_candidate()])
+
+
+def input_reliance(model: PipelineModel, rows: DataFrame, inputs: tuple = tuple(fp.SCORE_INPUTS),
+                   shuffles: int = SHUFFLES, seed: int = fp.SEED) -> DataFrame:
+    """Accuracy that ``model`` loses on ``rows`` when one input's values are shuffled among them.
+
+    Each shuffle numbers the rows in another hashed order; the row at a place
+    takes the value of the row that this order puts there. Returns input,
+    shuffled_accuracy (the mean over all shuffles), loss and rank.
+    """
+    placed = with_position(rows.select(KEY, LABEL, *inputs), [F.col(KEY)], "place")
+    shuffled = []
+    for i in range(shuffles):
+        donors = with_position(placed.select(KEY, *inputs), [F.xxhash64(KEY, F.lit(seed + i)), F.col(KEY)], "place")
+        shuffled.append(placed.join(donors.select("place", F.struct(*inputs).alias("donor")), "place"))
+    # Besides one variant per input there is one, named by an empty text, that changes nothing.
+    variants = reduce(DataFrame.unionAll, shuffled).withColumn("input", F.explode(F.array(*map(F.lit, ("", *inputs)))))
+    values = [F.when(F.col("input") == c, F.col(f"donor.{c}")).otherwise(F.col(c)).alias(c) for c in inputs]
+    right = (F.col(LABEL) == F.col("predicted")).cast("double")
+    found = (with_prediction(model.transform(variants.select("input", LABEL, *values)))
+             .groupBy("input").agg(F.avg(right).alias("shuffled_accuracy")))
+    whole = found.where("input = ''").select(F.col("shuffled_accuracy").alias("accuracy"))
+    by_loss = Window.orderBy(F.desc("loss"), F.array_position(F.array(*map(F.lit, inputs)), F.col("input")))
+    return (found.where("input <> ''").crossJoin(whole)  # one row
+            .select("input", "shuffled_accuracy", (F.col("accuracy") - F.col("shuffled_accuracy")).alias("loss"))
+            .withColumn("rank", F.row_number().over(by_loss)))
+
+
+def explain_survival_model(spark: SparkSession, base: str) -> DataFrame:
+    """How much the saved champion relies on each passenger input, measured on its holdout rows."""
+    model, _ = champion(spark, base)
+    return input_reliance(model, registry_split(spark, base).where(F.col("split") == "test"))
+
+
 def select_champion(spark: SparkSession, base: str) -> DataFrame:
     """The candidate with the highest holdout accuracy; the earliest wins a tie."""
     report = read_report(spark, champion_path(spark, base))

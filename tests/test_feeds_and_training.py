@@ -6,6 +6,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from quarry.operators import training as tr
+from quarry.plans import feeds, modelling
+from quarry.plans import features as fp
 from quarry.sources.feeds import plan_pages, read_paged_feed
 
 
@@ -68,3 +70,42 @@ def test_logistic_regression_reaches_the_optimum(spark):
     got = np.array([r[0] for r in model.transform(df).select(tr.positive_probability()).collect()])
     want = 1 / (1 + np.exp(-xa @ w))
     assert np.max(np.abs(got - want) / want) < 1e-4
+
+
+def test_feeds_that_fail_do_not_stop_the_others(spark, scratch):
+    # Made-up feeds: two arrays, one object, one broken text and one missing file.
+    texts = {"a": '[{"id": "1", "name": "x"}, {"id": "2"}]', "b": "[]", "object": '{"id": "3"}', "broken": "[{"}
+    for key, text in texts.items():
+        with open(os.path.join(scratch, key), "w") as fh:
+            fh.write(text)
+    places, failed = feeds.read_place_feeds(spark, {k: f"file://{scratch}/{k}" for k in (*texts, "missing")})
+    assert sorted((r["city"], r["position"], r["id"], r["name"]) for r in places.collect()) == [
+        ("a", 0, "1", "x"), ("a", 1, "2", None)]
+    assert {r["city"] for r in failed.collect()} == {"object", "broken", "missing"}
+
+
+def test_uploads_without_a_model_input_are_refused(spark, scratch):
+    # Made-up uploads.
+    with open(os.path.join(scratch, "7.csv"), "w") as fh:
+        fh.write('row_id,row_no,pclass,sex,age,sibsp,parch,fare,embarked,name,extra\n'
+                 '1,1, 3 ,male,NaN,,0,"7,5",S,"A ""b""\nc",z\n')
+    with open(os.path.join(scratch, "8.csv"), "w") as fh:
+        fh.write("row_id,row_no,pclass,sex,age,sibsp,parch\n2,1,3,male,1,1,1\n")
+    rows, refused = fp.land_uploads(spark, scratch)
+    assert [tuple(r) for r in rows.collect()] == [
+        (1, 7, 1, " 3 ", "male", None, None, "0", "7,5", "S", 'A "b"\nc', None)]
+    assert [tuple(r) for r in refused.collect()] == [("8.csv", ["fare", "embarked"])]
+
+
+def test_candidates_of_both_kinds_are_compared_and_explained(spark, sf_small):
+    forests = modelling.forest_candidate({"n_estimators": [5], "max_depth": [4], "min_samples_split": [10]})
+    logistic = modelling.logistic_candidate((0.1,))
+    report, model, searches = modelling.train_and_evaluate(spark, sf_small, [forests, logistic])
+    rows = report.orderBy("position").collect()
+    assert [r["name"] for r in rows] == ["RandomForest", "LogisticRegression"]
+    assert [len(s) for s in searches] == [1, 2] and rows[1]["cv_score"] == max(searches[1])
+    test = modelling.registry_split(spark, sf_small).where("split = 'test'")
+    found = modelling.input_reliance(model, test, shuffles=2).collect()
+    assert sorted(r["rank"] for r in found) == list(range(1, 8))
+    whole = max(r["test_accuracy"] for r in rows)
+    assert all(abs(r["loss"] + r["shuffled_accuracy"] - whole) < 1e-12 for r in found)
