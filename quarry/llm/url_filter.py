@@ -123,11 +123,12 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[UrlRule, ...
 def filtered_urls(spark: SparkSession, base: str) -> DataFrame:
     """Judge every url of ``pages``.
 
-    A page's path ends in the number of the document it shows, which leads to the
-    labels; a page is bad if its document is toxic or of low quality.
+    A page's path ends in the number of the document it shows, with or without a
+    final slash, which leads to the labels; a page is bad if its document is toxic
+    or of low quality.
     """
     pages = read_table(spark, base, "pages").select("page_id", "url")
-    number = F.regexp_extract(url_path(F.col("url")), r"(\d+)[^/\d]*$", 1)
+    number = F.regexp_extract(url_path(F.col("url")), r"(\d+)[^/\d]*/?$", 1)
     labels = read_table(spark, base, "labels").select(
         "doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
     labelled = pages.select(url_host(F.col("url")).alias("host"), number.try_cast("long").alias("doc_id"))

@@ -76,6 +76,15 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.filter_urls(pages.limit(0), labelled.limit(0)).count() == 0
 
 
+def test_labels_reach_urls_with_a_final_slash(spark, scratch):
+    urls = [f"http://bad.net/en/{i}/" for i in range(60)] + [f"http://good.net/en/{i}.html" for i in range(60, 120)]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    spark.createDataFrame([(i, int(i < 60), 1) for i in range(120)], "doc_id long, toxic int, quality int") \
+        .write.parquet(f"{scratch}/labels.parquet")
+    verdicts = {(r["host"], r["verdict"]) for r in url_filter.filtered_urls(spark, scratch).collect()}
+    assert verdicts == {("bad.net", "block"), ("good.net", "allow")}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(i, url, hour, kind, etag=None, status=None, **headers):
         named = [("ETag", etag)] * (etag is not None) + [(k.replace("_", "-"), v) for k, v in headers.items()]
