@@ -51,15 +51,21 @@ def text_fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > n).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (long) of each row of ``docs``; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, key: str | None = None) -> DataFrame:
+    """doc_id and fingerprint (long) of each row of ``docs``; a null text counts as empty.
+
+    The string column ``key``, if given, is kept too.
+    """
+    keys = [key] if key else []
+
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [text_fingerprint(t, shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": found})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": found,
+                                **{k: batch[k] for k in keys}})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(hashed, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *keys)
+    return texts.mapInPandas(hashed, ", ".join(["doc_id long", "fingerprint long", *[f"{k} string" for k in keys]]))
 
 
 def _segment_bounds(segments: int) -> list[tuple[int, int]]:
@@ -143,6 +149,21 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def first_of_groups(docs: DataFrame, key: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                    segments: int = SEGMENTS) -> DataFrame:
+    """The ``key`` of one row of ``docs(doc_id, text, key)`` for each group of near-duplicates.
+
+    That is the row with the smallest doc_id, null last, then the smallest key.
+    Ids may be null or shared by different texts; only keys tell rows apart.
+    """
+    prints = materialize(fingerprints(docs, shingle_words, key))
+    groups = fingerprint_groups(prints, max_bits, segments)
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", key)).alias("first")
+    by_print = prints.groupBy("fingerprint").agg(first)
+    return (by_print.join(groups, "fingerprint").groupBy("group").agg(F.min("first").alias("first"))
+            .select(F.col("first")[key].alias(key)))
+
+
 def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return simhash_groups(read_table(spark, base, "documents"))
