@@ -64,8 +64,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
             .select("source", "place", "source_size", "target", "low", "high"))
 
 
-def _slots(targets: DataFrame, slots: int) -> DataFrame:
-    """slot, place, block: the source of each slot and how many slots it had before."""
+def _slots(targets: DataFrame, slots: int, block_words: int) -> DataFrame:
+    """slot, place, block: the source of each slot and how many slots it had before.
+
+    The points follow the targets up to a few blocks. What a source then still
+    lacks gets slots of its own after all others.
+    """
     cells = 1 << BUCKET_BITS
     # Each source lists the cells that its share touches, so a point finds its source by an equi-join.
     ranges = targets.where("high > low").select("place", "low", "high", F.explode(F.sequence(
@@ -76,7 +80,14 @@ def _slots(targets: DataFrame, slots: int) -> DataFrame:
     given = (points.join(ranges, "cell").where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
              .select("slot", "place"))
     stretch = max(1, math.ceil(slots / cells))
-    return running_total(given, ["place"], F.floor(F.col("slot") / stretch), [F.col("slot")], F.lit(1), "block")
+    dealt = running_total(given, ["place"], F.floor(F.col("slot") / stretch), [F.col("slot")], F.lit(1), "block")
+    had = F.coalesce("count", F.lit(0))
+    blocks = F.ceil(F.round("target") / block_words)
+    # One window over all sources is enough here: each lacks few blocks, however long the mix is.
+    rest = (targets.join(given.groupBy("place").count(), "place", "left").where(blocks > had)
+            .select("place", F.explode(F.sequence(had, blocks - 1)).alias("block"))
+            .withColumn("slot", slots - 1 + F.row_number().over(Window.orderBy("block", "place"))))
+    return dealt.select("slot", "place", "block").unionByName(rest)
 
 
 def mix_sources(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
@@ -84,8 +95,8 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
 
     Returns slot, place (of the source), row, doc_id, epoch (how often the source
     was used up before), start and words. Each source gives its target, rounded
-    to a word, so no document is taken more often than its target allows. Blocks
-    past a source's last slot follow at the end, with a null slot.
+    to a word, so no document is taken more often than its target allows. Only
+    what has a slot is part of the mix.
     """
     targets = materialize(targets)
     total = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
@@ -104,21 +115,23 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
            .withColumn("from", F.greatest("first", F.col("block") * block_words))
            .withColumn("words", F.least(F.col("last") + 1, (F.col("block") + 1) * block_words) - F.col("from"))
            .withColumn("start", F.col("from") - F.col("first")))
-    return (cut.join(_slots(targets, math.ceil(total / block_words)), ["place", "block"], "left")
+    return (cut.join(_slots(targets, math.ceil(total / block_words), block_words), ["place", "block"])
             .select("slot", "place", "row", "doc_id", "epoch", "start", "words"))
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
     """What the mix takes of each row of ``docs(doc_id, text, source)``.
 
-    Returns doc_id, size, source_size, target and taken. Null and wordless texts
-    have size 0 and are not taken; repeated rows count as documents of their own.
+    Returns doc_id, size, source_size, target, taken and first_slot, where in the
+    mix the row first comes up. Null and wordless texts have size 0 and are not
+    taken; repeated rows count as documents of their own.
     """
     sizes = document_sizes(docs)
     targets = materialize(source_targets(sizes))
-    taken = mix_sources(sizes, targets).groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix_sources(sizes, targets).groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).join(taken, "row", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    "first_slot"))
 
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:

@@ -162,6 +162,14 @@ def test_schedule_spreads_sources_evenly(spark):
     first = mix[mix["slot"] < 60].drop_duplicates("slot")
     assert abs((first["place"] == 0).mean() - 1 / 3) < 0.06
     assert mix["words"].sum() == pytest.approx(4000, abs=2)
+    assert mix["slot"].notna().all() and mix.groupby("slot")["place"].nunique().max() == 1
+
+
+def test_mix_tells_where_documents_come_up(spark):
+    rows = mixing.words_taken(documents(spark, ["w " * 1024] * 40 + [None], ["a", "b"] * 20 + ["a"])).toPandas()
+    assert (rows["first_slot"].notna() == (rows["taken"] > 0)).all() and rows["taken"].sum() == pytest.approx(40960, abs=2)
+    early = rows[rows["first_slot"] < 12]
+    assert 3 <= early["doc_id"].mod(2).eq(0).sum() <= 6 and len(early) >= 11
 
 
 def _tokenizer():
