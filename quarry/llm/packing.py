@@ -31,6 +31,8 @@ _PLAN = "length long, first_rank long, items long, first_bin long, per_bin long,
 
 _DOCS_AT_ONCE = 256
 _CACHED_WORDS = 2_000_000
+#: The marks that join ASCII letters, U+0300 to U+036F, start with one of these in UTF-8.
+_COMBINING = (b"\xcc", b"\xcd")
 
 
 class _WordNumbers(dict):
@@ -49,7 +51,8 @@ class _WordNumbers(dict):
 def _words(text: str) -> list[bytes]:
     """``text`` cut at spaces and lines, and before a lone full stop or comma that ends a word."""
     data = text.encode()
-    if b"<|" not in data:  # else lower case could turn text into a special token
+    # Lower case could turn text into a special token, and some capitals join a combining mark that small letters don't.
+    if not any(octets in data for octets in (b"<|", *_COMBINING)):
         data = data.lower()
     octets = np.frombuffer(data, np.uint8)
     before, stop, after = octets[:-2], octets[1:-1], octets[2:]

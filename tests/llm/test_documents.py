@@ -182,7 +182,8 @@ def _tokenizer():
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     path, capacity = _tokenizer(), 64
-    texts = ODD_TEXTS + ["It's <|endoftext|> DON'T <|ENDOFTEXT|> stop., now. ok,\nyes!!. no"]
+    texts = ODD_TEXTS + ["It's <|endoftext|> DON'T <|ENDOFTEXT|> stop., now. ok,\nyes!!. no",
+                         "H\u0331 J\u030c T\u0308 T\u0344 W\u030a Y\u030a"]
     pieces = packing.token_pieces(documents(spark, texts), path, capacity)
     packed = packing.pack_pieces(pieces, capacity).toPandas()
     tokenizer = Tokenizer.from_file(path)
