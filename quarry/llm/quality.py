@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 SLOTS = 1 << 18
-SAMPLE_DOCS = 4_000
+SAMPLE_DOCS = 8_000
 MIN_DOCS = 4
 MIN_TAIL = 0.5
 GOOD = 2

@@ -234,3 +234,12 @@ def test_quality_model_on_held_out_documents(spark):
     rated = quality.rate_documents(docs, quality.train_quality_model(docs, ratings)).collect()
     assert all(0 <= r["expected_grade"] <= 2 for r in rated) and len(rated) == 402
     assert quality.select_good(docs, ratings.where("grade = 2")).count() == 402
+
+
+def test_quality_model_learns_words_of_few_documents(spark):
+    rare = range(1, 8000, 1600)
+    # "insult" is made up for the test and stands for a rare toxic word.
+    docs = documents(spark, [f"plain text {'insult' if i in rare else 'word'}" for i in range(8000)])
+    ratings = docs.selectExpr("doc_id", "if(text like '%insult', 0, 2) grade")
+    model = quality.train_quality_model(docs, ratings)
+    assert model.weights[quality.TextFeatures._slot("word", "insult")] < 0
