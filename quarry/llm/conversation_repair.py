@@ -29,7 +29,8 @@ KEEP, RENAME, DELETE, INSERT, UNFINISHED = 0, 1, 2, 5, 5
 EMPTY, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = range(4)
 _NEEDS = "uuau"
 _STATE_AFTER = {"s": AFTER_SYSTEM, "u": AFTER_USER, "a": AFTER_ASSISTANT}
-_ROLES = {"u": "user", "a": "assistant"}
+_FOLLOWS = {("s", "u"), ("u", "a"), ("a", "u")}
+_ROLES = {b"u": "user", b"a": "assistant"}
 
 #: One letter tells a turn's role (system, user, assistant, other) and whether it is sound, unfinished or must go.
 _SOUND, _UNFINISHED, _MUST_GO = "suao", "SUAO", "0123"
@@ -159,8 +160,8 @@ def repair_plans(faults: DataFrame) -> DataFrame:
         rows = []
         for letters in turns:
             initials = letters.translate(_INITIALS)
-            pairs = np.char.add(list(initials[:-1]), list(initials[1:])) if len(initials) > 1 else []
-            rows.append((*cheapest_edits(letters), len(pairs) - int(np.isin(pairs, ["su", "ua", "au"]).sum())))
+            illegal = sum(pair not in _FOLLOWS for pair in zip(initials, initials[1:]))
+            rows.append((*cheapest_edits(letters), illegal))
         return pd.DataFrame(rows, columns=["cost", "audit", "roles", "illegal"])
 
     def number(fault: str) -> Column:
@@ -183,14 +184,20 @@ def _kept_turns(plans: DataFrame) -> DataFrame:
     """conv_id, position, place and new_role of each turn in the repaired conversations; inserted turns have no place."""
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for conv_id, first, audit, roles in zip(batch["conv_id"], batch["first"], batch["audit"], batch["roles"]):
-                edits = np.array(list(audit))
-                stays = edits != "D"
-                place = pd.Series(first - 1 + np.cumsum(edits != "I"), dtype="Int64").mask(edits == "I")
-                changed = np.isin(edits, ["R", "I"])
-                role = [_ROLES[r] if c else None for r, c in zip(roles, changed)]
-                yield pd.DataFrame({"conv_id": pd.array([None if pd.isna(conv_id) else conv_id] * len(edits), "Int64"),
-                                    "position": np.arange(len(edits)), "place": place, "new_role": role})[stays]
+            edits = np.frombuffer("".join(batch["audit"]).encode(), "S1")
+            roles = np.frombuffer("".join(batch["roles"]).encode(), "S1")
+            sizes = batch["audit"].str.len().to_numpy()
+            ends = np.cumsum(sizes)
+            has_turn = edits != b"I"
+            turns = np.cumsum(has_turn)
+            before = np.r_[0, turns][ends - sizes]
+            place = pd.Series(np.repeat(batch["first"].to_numpy() - before, sizes) + turns - 1, dtype="Int64")
+            changed = np.isin(edits, [b"R", b"I"])
+            yield pd.DataFrame({
+                "conv_id": batch["conv_id"].astype("Int64").repeat(sizes).to_numpy(),
+                "position": np.arange(len(edits)) - np.repeat(ends - sizes, sizes),
+                "place": place.where(has_turn), "new_role": np.where(changed, pd.Series(roles).map(_ROLES), None),
+            })[edits != b"D"]
 
     return (plans.where("audit <> ''").select(F.col("conv_id").cast("long"), "first", "audit", "roles")
             .mapInPandas(listed, "conv_id long, position long, place long, new_role string"))

@@ -25,11 +25,11 @@ from quarry.sources.tables import read_table
 MOST_WORDS = 5
 MIN_COUNT = 100
 TOP = 2_000
-GROUP_SUFFIXES = 3_000_000
+GROUP_SUFFIXES = 2_000_000
 RUN_WORDS = 1_500_000
 
 _SLOTS = "level int, slot int, suffixes long"
-_RUNS = "lang string, part long, level int, words binary, suffixes binary, rows int"
+_RUNS = "lang string, part long, level int, packed binary, size int, rows int"
 _NODES = "lang string, phrase string, size int, count long"
 
 # Upper case to lower case, tabs to spaces, and what ends a piece to an octet that no UTF-8 text holds.
@@ -92,15 +92,18 @@ def _runs(batches: Iterator[pd.DataFrame], depth: int) -> Iterator[tuple[str, _R
     yield from flush()
 
 
-def _pack(columns: list[np.ndarray]) -> bytes:
-    """Sorted small numbers shrink best octet by octet."""
+def _pack(columns: list[np.ndarray], words: list[bytes]) -> tuple[bytes, int]:
+    """Numbers and the words they stand for, compressed, and their size before. Small numbers shrink best octet by octet."""
     planes = np.ascontiguousarray(np.stack(columns).astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    data = planes.tobytes() + _BREAK.join(words)
+    return pa.compress(data, codec="zstd", asbytes=True), len(data)
 
 
-def _unpack(data: bytes, columns: int, rows: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, columns * rows * 4, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(columns, rows)
+def _unpack(data: bytes, size: int, columns: int, rows: int) -> tuple[np.ndarray, list[bytes]]:
+    data = pa.decompress(data, size, codec="zstd", asbytes=True)
+    cut = columns * rows * 4
+    planes = np.frombuffer(data[:cut], np.uint8).reshape(4, -1).T
+    return np.ascontiguousarray(planes).view("<i4").reshape(columns, rows), data[cut:].split(_BREAK)
 
 
 def _plan(docs: DataFrame, depth: int, group_suffixes: int) -> np.ndarray:
@@ -152,10 +155,10 @@ def _sorted_runs(docs: DataFrame, plan: np.ndarray) -> DataFrame:
             rows = []
             for a, b in zip(cuts, cuts[1:]):
                 used, ids = np.unique(np.stack([c[a:b] for c in columns]), return_inverse=True)
-                words = _BREAK.join([run.words[i] for i in used if i])
-                packed = [*(ids.reshape(depth, -1) + (used[0] != 0)), counts[a:b]]
-                rows.append((lang, part[a], part[a] % depth, words, _pack(packed), b - a))
-            yield pd.DataFrame(rows, columns=["lang", "part", "level", "words", "suffixes", "rows"])
+                numbers = [*(ids.reshape(depth, -1) + (used[0] != 0)), counts[a:b]]
+                packed, size = _pack(numbers, [run.words[i] for i in used if i])
+                rows.append((lang, part[a], part[a] % depth, packed, size, b - a))
+            yield pd.DataFrame(rows, columns=["lang", "part", "level", "packed", "size", "rows"])
 
     return docs.mapInPandas(sort, _RUNS)
 
@@ -178,19 +181,19 @@ def _subtree(min_count: int, depth: int):
     def count(runs: pd.DataFrame) -> pd.DataFrame:
         index = _Numbers({_BREAK: 0})
         parts = []
-        for words, data, rows in zip(runs["words"], runs["suffixes"], runs["rows"]):
-            words = words.split(_BREAK)
-            numbers = np.fromiter(chain([0], map(index.__getitem__, words)), np.int64, len(words) + 1)
-            packed = _unpack(data, depth + 1, rows)
-            parts.append(np.concatenate([numbers[packed[:depth]], packed[depth:].astype(np.int64)]))
-        *columns, leaves = np.concatenate(parts, axis=1)
-        order = np.lexsort(_sort_keys(columns, len(index)))
-        columns, leaves = [c[order] for c in columns], leaves[order]
+        for data, size, rows in zip(runs["packed"], runs["size"], runs["rows"]):
+            packed, words = _unpack(data, size, depth + 1, rows)
+            numbers = np.fromiter(chain([0], map(index.__getitem__, words)), np.int32, len(words) + 1)
+            parts.append(np.concatenate([numbers[packed[:depth]], packed[depth:]]))
+        table = np.concatenate(parts, axis=1)
+        del parts
+        table = table[:, np.lexsort(_sort_keys(list(table[:depth]), len(index)))]
+        columns, leaves = table[:depth], table[depth].astype(np.int64)
         names = list(index)
         lang, level = runs["lang"].iloc[0], runs["level"].iloc[0]
         # The root's count is a part of all words of the language.
         found = [(lang, "", 0, int(leaves.sum()))]
-        starts_node = np.zeros(len(order), bool)
+        starts_node = np.zeros(len(leaves), bool)
         starts_node[0] = True
         for size, column in enumerate(columns, 1):
             starts_node[1:] |= column[1:] != column[:-1]
