@@ -10,12 +10,14 @@ lengths, so the plan is made on the histogram and then joined to the pieces.
 from __future__ import annotations
 
 import os
+import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,54 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLAN = "length long, first_rank long, items long, first_bin long, per_bin long, offset long"
 
-_DOCS_AT_ONCE = 256
+_CHARS_AT_ONCE = 2_000_000
 _CACHED_WORDS = 2_000_000
+
 #: The marks that join ASCII letters, U+0300 to U+036F, start with one of these in UTF-8.
 _COMBINING = (b"\xcc", b"\xcd")
+_LINES = bytes.maketrans(b"\n", b" ")
+_FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
+#: What an octet is where words are cut: a small letter, another ASCII sign that no word joins with a letter, or neither.
+_LETTER, _SIGN = 1, 2
+_KIND = np.zeros(256, np.uint8)
+_KIND[33:127] = _SIGN
+_KIND[ord("a"):ord("z") + 1] = _LETTER
+_LATIN = 0xC3  # starts the letters from U+00C0 to U+00FF
+
+
+def _keeps_case(data: bytes) -> bool:
+    """Whether lower case or a cut could change the ids: it may hold a special token or a mark that joins the capital before it."""
+    return any(octets in data for octets in (b"<|", *_COMBINING))
+
+
+def cut_words(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """All words of ``texts``, each with the space after it, and how many there are up to the end of each text.
+
+    Texts are put in lower case and cut at white space and between letters and
+    other signs. The tokenizer ends a token there too, so words with and without
+    punctuation are looked up as one. Only an apostrophe may join the letters after it.
+    """
+    encoded = [text.encode() for text in texts]
+    as_is = np.array([_keeps_case(data) for data in encoded])
+    data = b"".join([octets.translate(_LINES if kept else _FOLD) + b" " for octets, kept in zip(encoded, as_is)])
+    ends = np.cumsum([len(octets) + 1 for octets in encoded])
+
+    def in_folded(at: np.ndarray) -> np.ndarray:
+        return at[~as_is[np.searchsorted(ends, at, "right")]] if as_is.any() else at
+
+    octets = np.frombuffer(data, np.uint8).copy()
+    kind = _KIND[octets]
+    latin = in_folded(np.flatnonzero(octets == _LATIN))
+    second = octets[latin + 1]
+    latin, second = (x[(second != 0x97) & (second != 0xB7)] for x in (latin, second))  # the signs for times and division
+    octets[latin + 1] = np.where(second < 0x9F, second + 0x20, second)
+    kind[latin] = kind[latin + 1] = _LETTER
+    cuts = in_folded(np.flatnonzero(((kind[:-1] ^ kind[1:]) == _LETTER ^ _SIGN) & (octets[:-1] != ord("'"))))
+    octets = np.insert(octets, cuts + 1, ord(" "))
+    stops = np.flatnonzero(octets == ord(" ")) + 1
+    offsets = np.append(0, stops).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(offsets), pa.py_buffer(octets)])
+    return words, np.searchsorted(stops, ends + np.searchsorted(cuts, ends - 1), "right")
 
 
 class _WordNumbers(dict):
@@ -48,25 +94,11 @@ class _WordNumbers(dict):
         return number
 
 
-def _words(text: str) -> list[bytes]:
-    """``text`` cut at spaces and lines, and before a lone full stop or comma that ends a word."""
-    data = text.encode()
-    # Lower case could turn text into a special token, and some capitals join a combining mark that small letters don't.
-    if not any(octets in data for octets in (b"<|", *_COMBINING)):
-        data = data.lower()
-    octets = np.frombuffer(data, np.uint8)
-    before, stop, after = octets[:-2], octets[1:-1], octets[2:]
-    lone = ((stop == ord(",")) | (stop == ord("."))) & ((after == ord(" ")) | (after == ord("\n")))
-    lone &= (before >= ord("a")) & (before <= ord("z"))
-    data = np.insert(octets, np.flatnonzero(lone) + 1, ord(" ")).tobytes()
-    return data.replace(b"\n", b" ").split(b" ")
-
-
 class WordEncoder:
     """Token ids of texts, looking up every distinct word once.
 
     The vocabulary drops white space and never joins text across it, so a text's
-    ids are those of its space-separated words in order.
+    ids are those of its words in order.
     """
 
     def __init__(self, path: str):
@@ -82,53 +114,63 @@ class WordEncoder:
 
     def _learn(self) -> None:
         words, self.index.new = self.index.new, []
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([w[:-1].decode() for w in words], add_special_tokens=False)
         parts = [e.ids for e in found]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(parts), np.uint32, int(sizes.sum()))])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not texts:
+            return []
         if len(self.index) > _CACHED_WORDS:
             self._clear()
-        split = [_words(text) for text in texts]
-        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64)
+        words, last = cut_words(texts)
+        distinct = words.dictionary_encode()
+        numbers = np.fromiter(map(self.index.__getitem__, distinct.dictionary.to_pylist()), np.int64)
         if self.index.new:
             self._learn()
+        at = numbers[distinct.indices.to_numpy()]
         first, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(first - (ends - sizes), sizes)]
-        last_word = np.cumsum([len(w) for w in split]) - 1
-        return np.split(ids, ends[last_word][:-1])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(first - (ends - sizes), sizes)]
+        return np.split(ids, ends[last - 1][:-1])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
+def _batches_of_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        part = batch["text"].str.len().cumsum() // _CHARS_AT_ONCE
+        yield from (rows for _, rows in batch.groupby(part.to_numpy(), sort=False))
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
-                 end_id: int = END_OF_DOCUMENT) -> DataFrame:
+                 end_id: int = END_OF_DOCUMENT, checksum: bool = False) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` and cut documents that exceed ``capacity`` tokens.
 
     Returns doc_id, piece, start, length and ids (little-endian unsigned 32-bit
-    integers). Each document ends with ``end_id``; a null text counts as empty.
+    integers), or with ``checksum`` their CRC-32 as ids_crc32 instead. Each
+    document ends with ``end_id``; a null text counts as empty.
     """
+    *common, ids_type = PIECES.split(", ")
+    columns = [*common, "ids_crc32 long" if checksum else ids_type]
+    names = [column.split()[0] for column in columns]
+
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _ENCODERS.get(tokenizer_path) or _ENCODERS.setdefault(tokenizer_path, WordEncoder(tokenizer_path))
-        for batch in batches:
-            for at in range(0, len(batch), _DOCS_AT_ONCE):
-                part = batch.iloc[at:at + _DOCS_AT_ONCE]
-                rows = []
-                for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"].tolist())):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), capacity)):
-                        cut = ids[start:start + capacity]
-                        rows.append((doc_id, piece, start, len(cut), cut.tobytes()))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype(
-                    {"doc_id": "Int64"})
+        for part in _batches_of_texts(batches):
+            rows = []
+            for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"].tolist())):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    cut = ids[start:start + capacity].tobytes()
+                    rows.append((doc_id, piece, start, len(cut) // 4, zlib.crc32(cut) if checksum else cut))
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(pieces, PIECES)
+    return texts.mapInPandas(pieces, ", ".join(columns))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -221,8 +263,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
 
     A CRC-32 of its token ids stands in for the ids, which ``token_pieces`` gives.
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return pack_pieces(token_pieces(docs, tokenizer_path, capacity, checksum=True), capacity)
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
