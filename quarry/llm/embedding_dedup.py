@@ -1,9 +1,8 @@
 """Near-duplicate embeddings: spherical k-means cells, compared in blocks.
 
 Each vector lives in the cell of its nearest centre. Two near-duplicates can lie
-in different cells, but then one of them is close to the plane between the two
-centres; such vectors also visit the other cell. So every pair above the
-threshold meets in some cell, whatever the centres are.
+on both sides of a border, so vectors close to one also visit the cells next to
+it: a few of them by default, or all that could hold a near-duplicate.
 """
 
 from __future__ import annotations
@@ -21,10 +20,11 @@ from quarry.llm.prefix_sums import materialize
 from quarry.sources.tables import read_table
 
 MIN_COSINE = 0.95
+VISITS = 3
 SAMPLE_ROWS = 20_000
-MOST_CELLS = 4_096
+MOST_CENTRES = 2_048
 CELL_ROWS = 500
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 2_000
 
 
 def is_usable(vector: Column) -> Column:
@@ -46,64 +46,109 @@ def spherical_centres(sample: np.ndarray, cells: int, rounds: int = 10, seed: in
     return centres
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    matrix = np.array(vectors.tolist(), np.float64)
+def _unit(vectors: pd.Series, width: int | None = None) -> np.ndarray:
+    """Unit vectors as rows; shorter ones are filled up with zeros to ``width``."""
+    if width and (vectors.str.len() != width).any():
+        matrix = np.zeros((len(vectors), width))
+        for row, vector in zip(matrix, vectors):
+            row[:len(vector)] = vector
+    else:
+        matrix = np.array(vectors.tolist(), np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _with_cells(vectors: DataFrame, centres: np.ndarray, min_cosine: float) -> DataFrame:
-    """key, vector, home, and cells: the home cell and those that the vector visits."""
-    half_chord = math.sqrt(2 - 2 * min_cosine) / 2 + 1e-9
-    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+class Cells:
+    """Finds the cells of a vector.
 
+    The rest between a vector and its centre has centres of its own, the same in
+    all cells, once the table needs more cells than there are centres. So the
+    centres stay small while the number of cells grows with the table.
+    """
+
+    def __init__(self, sample: np.ndarray, cells: int, min_cosine: float, visits: int | None,
+                 most_centres: int = MOST_CENTRES):
+        count = max(1, min(cells, most_centres, len(sample) // 4))
+        self.centres = spherical_centres(sample, count)
+        self.inner = 1 if visits is None else max(1, min(-(-cells // count), most_centres, len(sample) // 4))
+        if self.inner > 1:
+            rest = sample - self.centres[np.argmax(sample @ self.centres.T, axis=1)]
+            norms = np.linalg.norm(rest, axis=1, keepdims=True)
+            rest = rest[norms[:, 0] > 0] / norms[norms[:, 0] > 0]
+            self.inner = min(self.inner, max(1, len(rest)))
+        self.rest_centres = spherical_centres(rest, self.inner) if self.inner > 1 else None
+        self.visits = visits
+        self.half_chord = math.sqrt(2 - 2 * min_cosine) / 2 + 1e-9
+        self.apart = np.sqrt(np.maximum(2 - 2 * self.centres @ self.centres.T, 0))
+
+    def of(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The cells of each unit vector: its own, and others that may hold its near-duplicates."""
+        near = vectors @ self.centres.T
+        rows = np.arange(len(vectors))
+        home = np.argmax(near, axis=1)
+        meets = near[rows, home][:, None] - near <= self.half_chord * self.apart[home]
+        meets[rows, home] = True
+        if self.visits is not None and self.visits < near.shape[1]:
+            least = -np.partition(-near, self.visits - 1, axis=1)[:, self.visits - 1]
+            meets &= near >= least[:, None]
+        row, cell = np.nonzero(meets)
+        if self.inner > 1:
+            inner = (vectors[row] - self.centres[cell]) @ self.rest_centres.T
+            two = np.argpartition(-inner, 1, axis=1)[:, :2]
+            row, cell = np.repeat(row, 2), (cell[:, None] * self.inner + two).ravel()
+        return np.split(cell.astype(np.int32), np.flatnonzero(np.diff(row)) + 1)
+
+
+def _with_cells(vectors: DataFrame, cells: Cells, width: int) -> DataFrame:
+    """``vectors(key, copies, vector)`` with the array ``cells``."""
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 2_000):
                 part = batch.iloc[at:at + 2_000]
-                near = _unit(part["vector"]) @ centres.T
-                home = np.argmax(near, axis=1)
-                gap = near[np.arange(len(part)), home][:, None] - near
-                meets = gap <= half_chord * apart[home]
-                meets[np.arange(len(part)), home] = True
-                yield part.assign(home=home.astype(np.int32), cells=[np.flatnonzero(m).astype(np.int32) for m in meets])
+                yield part.assign(cells=cells.of(_unit(part["vector"], width)))
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return vectors.select("key", "copies", "vector").mapInPandas(
+        assign, f"key long, copies long, vector {kind}, cells array<int>")
 
-    return vectors.mapInPandas(assign, "key long, vector array<double>, home int, cells array<int>")
+
+def _first_shared(left: list[np.ndarray], right: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest cell that both ends of each pair (a, b) are in."""
+    def table(lists: list[np.ndarray], filler: int) -> np.ndarray:
+        out = np.full((len(lists), max(map(len, lists))), filler, np.int64)
+        for row, cells in zip(out, lists):
+            row[:len(cells)] = cells
+        return out
+
+    none = np.iinfo(np.int64).max
+    first, (left, right) = np.full(len(a), none), (table(left, -1), table(right, -2))
+    for i in range(left.shape[1]):
+        for j in range(right.shape[1]):
+            cell = left[a, i]
+            first = np.minimum(first, np.where(cell == right[b, j], cell, none))
+    return first
 
 
 def _compare(min_cosine: float):
     """Links between the rows of one pair of blocks: how many each row has, and enough to connect them."""
     def compare(task: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        cell, first, second = task
+        cell, _, first, second = task
         left, right = (rows[rows["block"] == b] for b in (first, second))
+        if not len(left) or not len(right):
+            return pd.DataFrame({"key": [], "links": [], "other": []})
+        a, b = np.nonzero(_unit(left["vector"]) @ _unit(right["vector"]).T >= min_cosine)
+        # A pair counts once: in the first cell that both are in.
+        keep = _first_shared(left["cells"].tolist(), right["cells"].tolist(), a, b) == cell
         if first == second:
-            right = left
-        found: list[pd.DataFrame] = []
-        if len(left) and len(right):
-            home_l, home_r = (x["home"].to_numpy() == cell for x in (left, right))
-            a, b = np.nonzero(_unit(left["vector"]) @ _unit(right["vector"]).T >= min_cosine)
-            key_l, key_r = left["key"].to_numpy(), right["key"].to_numpy()
-            # A pair counts once: in the cell that both live in, else in the first cell where one meets the other.
-            keep = home_l[a] | home_r[b]
-            if first == second:
-                keep &= a < b
-            one_home = keep & ~(home_l[a] & home_r[b])
-            cells_l, cells_r = left["cells"].tolist(), right["cells"].tolist()
-            for i in np.flatnonzero(one_home):
-                guest, host = (cells_l[a[i]], cells_r[b[i]]) if home_r[b[i]] else (cells_r[b[i]], cells_l[a[i]])
-                other = (left["home"].iloc[a[i]] if home_r[b[i]] else right["home"].iloc[b[i]])
-                if other in host and other < cell:
-                    keep[i] = False
-            a, b = a[keep], b[keep]
-            weight_l, weight_r = left["copies"].to_numpy(), right["copies"].to_numpy()
-            counts = pd.DataFrame({"key": np.r_[key_l[a], key_r[b]], "links": np.r_[weight_r[b], weight_l[a]]})
-            counts = counts.groupby("key", as_index=False)["links"].sum()
-            found.append(counts.assign(other=pd.array([None] * len(counts), "Int64")))
-            joined = _spanning(a, b + (0 if first == second else len(left)), len(left) + len(right))
-            keys = np.r_[key_l, key_r]
-            found.append(pd.DataFrame({"key": keys[a[joined]], "links": 0, "other": key_r[b[joined]]})
-                         .astype({"other": "Int64"}))
-        return pd.concat(found) if found else pd.DataFrame({"key": [], "links": [], "other": []})
+            keep &= a < b
+        a, b = a[keep], b[keep]
+        key_l, key_r = left["key"].to_numpy(), right["key"].to_numpy()
+        counts = pd.DataFrame({"key": np.r_[key_l[a], key_r[b]],
+                               "links": np.r_[right["copies"].to_numpy()[b], left["copies"].to_numpy()[a]]})
+        counts = counts.groupby("key", as_index=False)["links"].sum()
+        joined = _spanning(a, b + (0 if first == second else len(left)), len(left) + len(right))
+        ends = pd.DataFrame({"key": key_l[a[joined]], "links": 0, "other": key_r[b[joined]]})
+        return pd.concat([counts.assign(other=pd.array([None] * len(counts), "Int64")), ends.astype({"other": "Int64"})])
 
     return compare
 
@@ -127,49 +172,56 @@ def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return np.array(kept, np.int64)
 
 
-def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE, sample_rows: int = SAMPLE_ROWS,
-                     most_cells: int = MOST_CELLS) -> DataFrame:
+def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE, visits: int | None = VISITS,
+                     sample_rows: int = SAMPLE_ROWS, cell_rows: int = CELL_ROWS,
+                     most_centres: int = MOST_CENTRES) -> DataFrame:
     """Group ``embeddings(vec_id, embedding)`` linked by a cosine of at least ``min_cosine``.
 
     Returns vec_id, n_links, component_id (the smallest vec_id that links lead
     to) and kept, true for one representative of each group. Equal vectors are
     compared once and counted as often as they occur. Unusable vectors (see
-    ``is_usable``) stay alone, as do all rows of a null vec_id. The centres are fitted on at most ``sample_rows``
-    vectors; that decides how the work is split, not which links are found.
+    ``is_usable``) and rows of a null vec_id stay alone; vectors of different
+    widths never link.
+
+    A vector is compared in its ``visits`` nearest cells, which finds nearly all
+    links; with None it visits every cell that could hold a near-duplicate, so
+    that none is missed, at a far higher price. The centres are fitted on at most
+    ``sample_rows`` vectors; there is a cell for every ``cell_rows`` vectors.
     """
-    rows = embeddings.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vector"))
-    usable = materialize(rows.where(is_usable(F.col("vector")))
-                         .withColumn("width", F.size("vector"))
-                         .groupBy("vector").agg(F.min("vec_id").alias("key"), F.count("*").alias("copies")))
-    named = usable.where("key is not null")
-    n = named.count()
-    links = None
-    if n:
-        sample = _unit(named.select("vector").orderBy(F.xxhash64("key")).limit(sample_rows).toPandas()["vector"])
-        cells = max(1, min(most_cells, len(sample) // 4, n // CELL_ROWS))
-        centres = spherical_centres(sample, cells)
-        placed = (_with_cells(named.select("key", "vector"), centres, min_cosine)
-                  .join(named.select("key", "copies"), "key")
-                  .withColumn("cell", F.explode("cells")))
-        placed = materialize(placed)
-        blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-        # A cell of many rows is cut into blocks, and each pair of blocks is a task of its own.
-        paired = (placed.join(blocks, "cell")
-                  .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-                  .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                  .withColumn("first", F.least("block", "with")).withColumn("second", F.greatest("block", "with")))
-        links = materialize(paired.groupBy("cell", "first", "second")
-                            .applyInPandas(_compare(min_cosine), "key long, links long, other long"))
-    if links is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
+    rows = embeddings.select(
+        "vec_id", F.col("embedding").alias("vector"),
+        (is_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).alias("usable"))
+    same = F.md5(F.to_json(F.struct("vector")))
+    ids = rows.select("vec_id", F.when(F.col("usable"), same).alias("same"))
+    usable = materialize(rows.where("usable").groupBy(same.alias("same")).agg(
+        F.min("vec_id").alias("key"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+    n, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    if not n:
+        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                          F.lit(True).alias("kept"))
+    sample = _unit(usable.select("vector").orderBy(F.xxhash64("same")).limit(sample_rows).toPandas()["vector"], width)
+    cells = Cells(sample, max(1, n // cell_rows), min_cosine, visits, most_centres)
+    placed = _with_cells(usable, cells, width)
+    blocks = materialize(placed.select(F.explode("cells").alias("cell")).groupBy("cell")
+                         .agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("blocks > 1"))
+    # A cell of many rows is cut into blocks, and each pair of blocks is a task of its own.
+    paired = (placed.withColumn("cell", F.explode("cells")).join(blocks, "cell", "left")
+              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("width", F.size("vector"))
+              .withColumn("first", F.least("block", "with")).withColumn("second", F.greatest("block", "with"))
+              .select("cell", "width", "first", "second", "block", "key", "copies", "vector", "cells"))
+    links = materialize(paired.groupBy("cell", "width", "first", "second")
+                        .applyInPandas(_compare(min_cosine), "key long, links long, other long"))
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
     groups = connected_components(links.where("other is not null").select(F.col("key").alias("a"), F.col("other").alias("b")))
-    found = (named.join(counts, "key", "left").join(groups, F.col("key") == F.col("node"), "left")
-             .select(F.col("vector").alias("_vector"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+    found = (usable.select("same", "key", "copies").join(counts, "key", "left")
+             .join(groups, F.col("key") == F.col("node"), "left")
+             .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                      F.coalesce("component", "key").alias("component")))
     component = F.coalesce("component", "vec_id")
-    return (rows.join(found, (F.col("vector") == F.col("_vector")) & is_usable(F.col("vector")), "left")
+    return (ids.join(found, "same", "left")
             .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
                     component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept")))
 

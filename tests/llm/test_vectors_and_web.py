@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from quarry.llm import embedding_dedup, graph_search, url_filter
 from quarry.llm.revisits import canonical_url, resolve_revisits
@@ -40,11 +41,10 @@ def test_graph_search_recall_and_ties(spark):
 
 
 def test_embedding_groups_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 60)
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 25)
     points = _vectors(700, seed=2)
     table = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)] + ODD, VECTORS)
-    got = embedding_dedup.embedding_groups(table).toPandas().set_index("vec_id").sort_index()
+    got = embedding_dedup.embedding_groups(table, visits=None, cell_rows=60).toPandas().set_index("vec_id").sort_index()
     unit = points.astype(np.float64)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
@@ -58,6 +58,28 @@ def test_embedding_groups_match_all_pairs(spark, monkeypatch):
     assert got["kept"].loc[:699].tolist() == (group == np.arange(len(group))).tolist()
     assert got.loc[9001:, "n_links"].sum() == 0 and got.loc[9001:, "kept"].all()
     assert embedding_dedup.embedding_groups(table.limit(0)).count() == 0
+    assert embedding_dedup.embedding_groups(table.where("vec_id > 9000")).count() == 5
+
+
+@pytest.mark.parametrize("most_centres", [2_048, 6])
+def test_a_few_visits_find_nearly_all_links(spark, most_centres):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(3_000, 64))
+    near = points[:600] + rng.normal(scale=0.3, size=(600, 64))  # cosines of 0.93 to 0.98
+    points = np.concatenate([points, near])
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = embedding_dedup.embedding_groups(table, cell_rows=100, most_centres=most_centres).toPandas()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(unit)
+    assert links > 800 and 0.9 * links <= got["n_links"].sum() <= links
+
+
+def test_embeddings_of_two_widths_and_null_ids_never_link(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0, 0.0]), (3, [1.0, 2.0]), (None, [1.0, 2.0]), (None, None), (3, [2.0, 4.0])]
+    got = embedding_dedup.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"], r["kept"]) for r in got if r["vec_id"]) == [
+        (1, 2, 1, True), (2, 0, 2, True), (3, 2, 1, False), (3, 2, 1, False)]
+    assert [(r["n_links"], r["component_id"]) for r in got if not r["vec_id"]] == [(0, None)] * 2
 
 
 def test_url_rules_and_reputation(spark):
