@@ -1,17 +1,14 @@
 """Vector collections and exact nearest-neighbour search.
 
-Search is a broadcast of a bounded block of queries against the corpus
-where it lies: each corpus partition scores its vectors against every query
-in the block, and ``row_number() <= k`` lets Spark keep only k rows per query
-per partition before the shuffle (WindowGroupLimit). Query sets larger than
-the block size are processed block by block, so the broadcast side is
-always bounded.
+Queries and collection are both cut into tiles. Each pair of tiles is scored in a
+task of its own with one matrix product at a time and keeps the k best of each
+query; a window then ranks what the tiles kept. Neither side ever has to fit a
+task or the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,8 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import vectors as vf
+from quarry.session import ensure_checkpoint_dir
 
-QUERY_BLOCK_ROWS = 20000
+QUERY_TILE_ROWS = 10_000
+CORPUS_TILE_ROWS = 20_000
+PRODUCT_ROWS = 256
 
 
 def well_formed(vector: Column, dim: int) -> Column:
@@ -48,94 +48,62 @@ def new_ids_only(candidates: DataFrame, existing: DataFrame | None, id_col: str)
     return candidates.join(existing.select(id_col), id_col, "left_anti")
 
 
-def _blocks(queries: DataFrame, qid: str, block_rows: int) -> list[DataFrame]:
-    n = queries.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    if blocks == 1:
-        return [queries]
-    tagged = queries.withColumn("_block", F.pmod(F.xxhash64(F.col(qid)), F.lit(blocks)))
-    return [tagged.where(F.col("_block") == b).drop("_block") for b in range(blocks)]
-
-
-def _local_top_k(q_ids: np.ndarray, q_mat: np.ndarray, k: int, score: str, id_col: str, vector: str):
-    """Per corpus batch: each query's k best rows (ties by smaller id), as rows."""
-    q_sq = (q_mat * q_mat).sum(axis=1)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = pdf[id_col].to_numpy(dtype=np.int64)
-            mat = np.stack(pdf[vector].to_numpy()).astype(np.float64)
-            dots = q_mat @ mat.T
-            if score == "dot":
-                key = -dots
-            else:
-                key = q_sq[:, None] - 2.0 * dots + (mat * mat).sum(axis=1)[None, :]
-            out_q, out_id = [], []
+def _top_k(k: int, score: str, names: tuple[str, str, str, str]):
+    """The k best vectors of one tile for each query of another. Equal vectors get equal scores, so ties go by id."""
+    qid, qvec, id_col, vector = names
+
+    def exact(q: np.ndarray, v: np.ndarray) -> np.ndarray:
+        return -(q * v).sum(axis=1) if score == "dot" else ((q - v) ** 2).sum(axis=1)
+
+    def search(queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(queries) and len(corpus):
+            ids, vectors = corpus[id_col].to_numpy(), np.array(corpus[vector].tolist(), np.float64)
+            query_ids, points = queries[qid].to_numpy(), np.array(queries[qvec].tolist(), np.float64)
+            squares = (vectors ** 2).sum(axis=1)
             take = min(k, len(ids))
-            for qi in range(len(q_ids)):
-                row = key[qi]
-                cut = np.partition(row, take - 1)[take - 1]
-                cand = np.nonzero(row <= cut)[0]
-                best = cand[np.lexsort((ids[cand], row[cand]))][:take]
-                out_q.extend([q_ids[qi]] * len(best))
-                out_id.extend(ids[best].tolist())
-            yield pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64), id_col: np.asarray(out_id, dtype=np.int64)})
-    return run
-
-
-def knn_arrow(corpus: DataFrame, queries: DataFrame, k: int, score: str, descending: bool,
-              id_col: str = "id", vector: str = "vector", qid: str = "query_id", qvec: str = "qvec",
-              block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
-    """Exact top-k with numpy matrix products inside each corpus partition.
-
-    Each block of at most ``block_rows`` query vectors is shipped to the tasks
-    (as a broadcast join would), every corpus partition keeps its k best rows
-    per query, and the final ranking and scores are computed in Spark on
-    those candidates only. Vectors must share one dimension.
-    """
-    fn = vf.dot if score == "dot" else vf.squared_distance
-    out = None
-    for block in _blocks(queries.select(qid, qvec), qid, block_rows):
-        rows = block.collect()
-        if not rows:
-            continue
-        q_ids = np.array([r[qid] for r in rows], dtype=np.int64)
-        q_mat = np.array([r[qvec] for r in rows], dtype=np.float64)
-        cands = corpus.select(id_col, vector).mapInPandas(
-            _local_top_k(q_ids, q_mat, k, score, id_col, vector), f"query_id long, {id_col} long")
-        cands = cands.withColumnRenamed("query_id", qid)
-        # Candidates are at most k per query per partition; re-score them exactly in Spark.
-        scored = cands.join(corpus.select(id_col, vector), id_col).join(F.broadcast(block), qid).select(
-            qid, id_col, fn(F.col(qvec), F.col(vector)).alias("score"))
-        order = F.col("score").desc() if descending else F.col("score").asc()
-        w = Window.partitionBy(qid).orderBy(order, F.col(id_col).asc())
-        top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        top = top.select(qid, F.col("rank").cast("int"), id_col, "score")
-        out = top if out is None else out.unionByName(top)
-    if out is None:
-        return knn(corpus, queries, k, score, descending, id_col, vector, qid, qvec, block_rows)
-    return out
-
-
-def knn(corpus: DataFrame, queries: DataFrame, k: int, score: str, descending: bool,
-        id_col: str = "id", vector: str = "vector", qid: str = "query_id", qvec: str = "qvec",
-        block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
+            for at in range(0, len(points), PRODUCT_ROWS):
+                part = points[at:at + PRODUCT_ROWS]
+                far = -(part @ vectors.T)
+                if score != "dot":
+                    far = squares + 2 * far
+                # The product rounds differently from place to place: take a little more, then score exactly.
+                last = np.partition(far, take - 1, axis=1)[:, take - 1]
+                query, hit = np.nonzero(far <= (last + 1e-9 * (1 + np.abs(far).max(axis=1)))[:, None])
+                scores = exact(part[query], vectors[hit])
+                order = np.lexsort((ids[hit], scores, query))
+                query, hit, scores = query[order], hit[order], scores[order]
+                place = np.arange(len(query)) - np.searchsorted(query, query)
+                best = place < take
+                found.append(pd.DataFrame({qid: query_ids[at + query[best]], id_col: ids[hit[best]],
+                                           "score": -scores[best] if score == "dot" else scores[best]}))
+        return pd.concat(found) if found else pd.DataFrame({qid: [], id_col: [], "score": []})
+
+    return search
+
+
+def _tiles(df: DataFrame, key: str, rows: int) -> tuple[Column, Column]:
+    """The tile of a row, and the numbers of all tiles."""
+    n = max(1, math.ceil(df.count() / rows))
+    return F.pmod(F.xxhash64(key), F.lit(n)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+
+def knn(corpus: DataFrame, queries: DataFrame, k: int, score: str, id_col: str = "id", vector: str = "vector",
+        qid: str = "query_id", qvec: str = "qvec") -> DataFrame:
     """Exact top-k per query: rows (query_id, rank, id, score).
 
-    ``score`` is 'dot' (inner product) or 'l2' (squared distance). Ties are
-    broken by smaller id. A query never gets more hits than the corpus has.
+    ``score`` is 'dot' (inner product, largest first) or 'l2' (squared distance,
+    smallest first). Ties are broken by smaller id. A query never gets more hits
+    than the corpus has. Vectors must be non-null and share one dimension.
     """
-    fn = vf.dot if score == "dot" else vf.squared_distance
-    out = None
-    for block in _blocks(queries.select(qid, qvec), qid, block_rows):
-        # Each block holds at most ``block_rows`` queries: a bounded broadcast.
-        pairs = corpus.select(id_col, vector).crossJoin(F.broadcast(block))
-        scored = pairs.select(qid, id_col, fn(F.col(qvec), F.col(vector)).alias("score"))
-        order = F.col("score").desc() if descending else F.col("score").asc()
-        w = Window.partitionBy(qid).orderBy(order, F.col(id_col).asc())
-        top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        top = top.select(qid, F.col("rank").cast("int"), id_col, "score")
-        out = top if out is None else out.unionByName(top)
-    return out
+    ensure_checkpoint_dir(corpus.sparkSession)
+    corpus, queries = corpus.select(id_col, vector).checkpoint(), queries.select(qid, qvec).checkpoint()
+    corpus_tile, corpus_tiles = _tiles(corpus, id_col, CORPUS_TILE_ROWS)
+    query_tile, query_tiles = _tiles(queries, qid, QUERY_TILE_ROWS)
+    left = queries.select("*", query_tile.alias("_q"), corpus_tiles.alias("_c")).groupBy("_q", "_c")
+    right = corpus.select("*", corpus_tile.alias("_c"), query_tiles.alias("_q")).groupBy("_q", "_c")
+    best = left.cogroup(right).applyInPandas(_top_k(k, score, (qid, qvec, id_col, vector)),
+                                             f"{qid} long, {id_col} long, score double")
+    order = F.col("score").desc() if score == "dot" else F.col("score").asc()
+    rank = F.row_number().over(Window.partitionBy(qid).orderBy(order, id_col))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select(qid, "rank", id_col, "score")

@@ -57,7 +57,7 @@ def searchable_queries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def qa_hits(spark: SparkSession, base: str) -> DataFrame:
-    return vx.knn_arrow(qa_collection(spark, base), searchable_queries(spark, base), TOP_K, "dot", True)
+    return vx.knn(qa_collection(spark, base), searchable_queries(spark, base), TOP_K, "dot")
 
 
 def attach_answers(hits: DataFrame, queries: DataFrame, records: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def search_qa_index(spark: SparkSession, base: str) -> DataFrame:
 
 
 def knn_l2_search(spark: SparkSession, base: str) -> DataFrame:
-    hits = vx.knn_arrow(qa_collection(spark, base), searchable_queries(spark, base), TOP_K, "l2", False)
+    hits = vx.knn(qa_collection(spark, base), searchable_queries(spark, base), TOP_K, "l2")
     return hits.withColumnRenamed("score", "distance")
 
 

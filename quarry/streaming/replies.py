@@ -1,8 +1,12 @@
-"""Follow streamed reply chunks and emit the growing reply per request."""
+"""Follow streamed reply chunks and emit the growing reply per request.
+
+The state of a request is the list of its chunks so far. When none has come for a
+while, the chunks move from the state store to a table, so the store holds only
+replies in progress. A chunk that comes later still is put together with those.
+"""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -10,81 +14,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quarry.operators.conversations import assemble_replies
 from quarry.session import run_dir
-from quarry.streaming.common import run_available, stream_table
-
-OUTPUT_SCHEMA = "request_id long, reply string, chunks long, complete boolean, version long"
-STATE_SCHEMA = "chunks string, version long"
-
-
-def _better(new: tuple, old: tuple) -> bool:
-    """Earlier arrival wins, then the smaller text, a null text counting as smallest."""
-    na, nt = new[0], new[1]
-    oa, ot = old[0], old[1]
-    if na != oa:
-        return na < oa
-    if nt is None or ot is None:
-        return nt is None and ot is not None
-    return nt < ot
-
-
-def summarise(chunks: dict[int, tuple]) -> tuple[str, int, bool]:
-    """Reply text, distinct chunk count and completeness of the chunks so far."""
-    seqs = sorted(chunks)
-    reply = "".join(chunks[s][1] for s in seqs if chunks[s][1])
-    done = [s for s in seqs if chunks[s][2]]
-    complete = False
-    if done:
-        last = min(done)
-        complete = sum(1 for s in seqs if 0 <= s <= last) == last + 1
-    return reply, len(seqs), complete
-
-
-def follow_replies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a request's new chunks into its state and emit its current reply.
-
-    State never expires: a chunk may come however late, and a repeat must be known as one.
+from quarry.streaming.common import folder_exists, run_available, stream_table, version_path
+
+QUIET_MS = 3_600_000
+_PARTS = ("seq", "text", "done", "arrived_at")
+STATE_SCHEMA = "seq array<long>, text array<string>, done array<boolean>, arrived_at array<long>"
+UPDATE_SCHEMA = f"request_id long, {STATE_SCHEMA}, parked boolean"
+
+
+def follow_chunks(quiet_ms: int):
+    """Add a request's new chunks to its state and emit all of them; after ``quiet_ms`` without any, emit and drop the state."""
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = [list(column) for column in state.get] if state.exists else [[], [], [], []]
+        parked = state.hasTimedOut
+        if parked:
+            state.remove()
+        else:
+            known = set(zip(*held))
+            for batch in batches:
+                for chunk in zip(batch["seq"].tolist(), batch["text"].where(batch["text"].notna(), None).tolist(),
+                                 batch["done"].tolist(), batch["arrived_at"].tolist()):
+                    if chunk not in known:
+                        known.add(chunk)
+                        for column, value in zip(held, chunk):
+                            column.append(value)
+            state.update(tuple(held))
+            state.setTimeoutDuration(quiet_ms)
+        yield pd.DataFrame([(key[0], *held, parked)], columns=["request_id", *_PARTS, "parked"])
+
+    return follow
+
+
+def chunk_updates(chunks: DataFrame, quiet_ms: int = QUIET_MS) -> DataFrame:
+    """Streaming rows of a request with the lists of its chunks, ``parked`` when they leave the state store."""
+    rows = chunks.select("request_id", F.col("seq").cast("long"), "text", F.coalesce("done", F.lit(False)).alias("done"),
+                         F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("arrived_at"))
+    return rows.groupBy("request_id").applyInPandasWithState(
+        follow_chunks(quiet_ms), UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def publish_replies(updates: DataFrame, batch_id: int, root: str) -> None:
+    """Write what a batch parked, and the current reply of every request with new chunks.
+
+    A batch that runs again writes the same folders anew and reads only what earlier batches parked.
     """
-    chunks: dict[int, tuple] = {}
-    version = 0
-    if state.exists:
-        raw, version = state.get
-        chunks = {int(k): tuple(v) for k, v in json.loads(raw).items()}
-    before = dict(chunks)
-    for pdf in batches:
-        for row in pdf.sort_values("arrived_at").itertuples(index=False):
-            text = None if pd.isna(row.text) else row.text
-            cand = (int(pd.Timestamp(row.arrived_at).value), text, bool(row.done))
-            seq = int(row.seq)
-            if seq not in chunks or _better(cand, chunks[seq]):
-                chunks[seq] = cand
-    state.update((json.dumps({str(k): list(v) for k, v in chunks.items()}), version + (chunks != before)))
-    if chunks != before:
-        reply, n, complete = summarise(chunks)
-        yield pd.DataFrame({"request_id": [key[0]], "reply": [reply], "chunks": [n], "complete": [complete],
-                            "version": [version + 1]})
-
-
-def reply_updates(chunks: DataFrame) -> DataFrame:
-    """Streaming rows of (request_id, reply, chunks, complete, version)."""
-    return chunks.select("request_id", "seq", "text", "done", "arrived_at").groupBy("request_id").applyInPandasWithState(
-        follow_replies, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def latest_replies(updates: DataFrame) -> DataFrame:
-    """The last emitted row of each request."""
-    best = updates.groupBy("request_id").agg(F.max_by(F.struct("reply", "chunks", "complete"), "version").alias("r"))
+    spark = updates.sparkSession
+    updates = updates.checkpoint()
+    updates.where("parked").drop("parked").write.mode("overwrite").parquet(version_path(f"{root}/parked", batch_id))
+    current = updates.where("not parked").drop("parked")
+    if batch_id and folder_exists(spark, f"{root}/parked"):
+        schema = updates.drop("parked").schema.add("v", "long")
+        earlier = spark.read.schema(schema).parquet(f"{root}/parked").where(F.col("v") < batch_id).drop("v")
+        current = current.unionByName(earlier.join(current.select("request_id"), "request_id", "left_semi"))
+    chunks = current.select("request_id", F.inline(F.arrays_zip(*_PARTS))).withColumn(
+        "arrived_at", F.timestamp_micros("arrived_at"))
+    assemble_replies(chunks).write.mode("overwrite").parquet(version_path(f"{root}/replies", batch_id))
+
+
+def run_reply_stream(source: DataFrame, root: str, checkpoint: str, quiet_ms: int = QUIET_MS) -> None:
+    """Follow all chunks that ``source`` has now; a later run goes on from there.
+
+    State expires in batches that bring data: batches without any would follow each
+    other for good, as Spark starts one whenever a timeout could have passed.
+    """
+    spark, setting = source.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        query = (chunk_updates(source, quiet_ms).writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+                 .foreachBatch(lambda batch, number: publish_replies(batch, number, root))
+                 .trigger(availableNow=True).start())
+        run_available(query)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def latest_replies(spark: SparkSession, root: str) -> DataFrame:
+    """The last emitted reply of each request."""
+    updates = spark.read.parquet(f"{root}/replies")
+    best = updates.groupBy("request_id").agg(F.max_by(F.struct("reply", "chunks", "complete"), "v").alias("r"))
     return best.select("request_id", "r.reply", "r.chunks", "r.complete")
 
 
-def run_reply_stream(source: DataFrame, out_path: str, checkpoint: str) -> None:
-    q = (reply_updates(source).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start(out_path))
-    run_available(q)
-
-
 def stream_reply_text(spark: SparkSession, base: str) -> DataFrame:
     """Follow the chunk table as a stream to the end; the latest row per request."""
     root = run_dir(spark, "reply-stream")
-    run_reply_stream(stream_table(spark, base, "reply_chunks"), f"{root}/out", f"{root}/checkpoint")
-    return latest_replies(spark.read.parquet(f"{root}/out"))
+    run_reply_stream(stream_table(spark, base, "reply_chunks"), root, f"{root}/checkpoint")
+    return latest_replies(spark, root)

@@ -1,8 +1,10 @@
 """Streams split over several input files, with a stop and restart, equal the batch jobs."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from quarry.operators import conversations as cv
 from quarry.plans import changes as batch_changes
@@ -26,15 +28,21 @@ def _rows(df):
     return sorted((tuple(_norm(v, 6) for v in r) for r in df.collect()), key=_key)
 
 
-def test_reply_stream_with_restart_equals_batch(spark, sf_small, scratch):
+@pytest.mark.parametrize("quiet_ms", [1, 3_600_000])
+def test_reply_stream_stopped_midway_equals_batch(spark, sf_small, scratch, quiet_ms):
     src = os.path.join(sf_small, "reply_chunks.parquet")
-    _split(src, scratch + "/in", "arrived_at", 4)
+    _split(src, scratch + "/all", "seq", 4)
+    os.makedirs(scratch + "/in")
     schema = spark.read.parquet(src).schema
-    for _ in range(2):
+    # The second file comes twice, and every reply is spread over both runs.
+    for run in [("000", "001"), ("001", "002", "003")]:
+        for part in run:
+            shutil.copy(f"{scratch}/all/part-{part}.parquet", f"{scratch}/in/{run[-1]}-{part}.parquet")
         stream = stream_files(spark, scratch + "/in", "*.parquet", schema, max_files=1)
-        replies.run_reply_stream(stream, scratch + "/out", scratch + "/ck")
-    got = replies.latest_replies(spark.read.parquet(scratch + "/out"))
-    assert _rows(got) == _rows(cv.assemble_replies(spark.read.parquet(src)))
+        replies.run_reply_stream(stream, scratch + "/out", scratch + "/ck", quiet_ms)
+    parked = spark.read.parquet(scratch + "/out/parked").count()
+    assert (parked > 0) == (quiet_ms == 1)
+    assert _rows(replies.latest_replies(spark, scratch + "/out")) == _rows(cv.assemble_replies(spark.read.parquet(src)))
 
 
 def test_change_stream_in_batches_equals_batch(spark, sf_small, scratch):
@@ -58,7 +66,7 @@ def test_reply_chunks_in_reverse_order_are_all_merged(spark, sf_small, scratch):
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     stream = stream_files(spark, scratch + "/in", "*.parquet", spark.read.parquet(src).schema, max_files=1)
     replies.run_reply_stream(stream, scratch + "/out", scratch + "/ck")
-    got = replies.latest_replies(spark.read.parquet(scratch + "/out"))
+    got = replies.latest_replies(spark, scratch + "/out")
     assert _rows(got) == _rows(cv.assemble_replies(spark.read.parquet(src)))
 
 

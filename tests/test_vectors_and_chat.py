@@ -1,5 +1,7 @@
 import json
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import qa, reports
@@ -18,10 +20,28 @@ def test_cosine_hand_cases(spark):
 def test_knn_never_returns_more_than_the_corpus(spark):
     corpus = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id long, vector array<float>")
     queries = spark.createDataFrame([(9, [1.0, 1.0])], "query_id long, qvec array<float>")
-    hits = vx.knn(corpus, queries, 3, "dot", True).orderBy("rank").collect()
+    hits = vx.knn(corpus, queries, 3, "dot").orderBy("rank").collect()
     assert [(h["rank"], h["id"]) for h in hits] == [(1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("score", ["dot", "l2"])
+def test_knn_across_tiles_equals_brute_force(spark, monkeypatch, score):
+    monkeypatch.setattr(vx, "CORPUS_TILE_ROWS", 90)
+    monkeypatch.setattr(vx, "QUERY_TILE_ROWS", 20)
+    monkeypatch.setattr(vx, "PRODUCT_ROWS", 7)
+    rng = np.random.default_rng(0)
+    vectors, points = rng.normal(size=(400, 8)), rng.normal(size=(70, 8))
+    vectors[200:230] = vectors[5]  # ties
+    corpus = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "query_id long, qvec array<double>")
+    hits = vx.knn(corpus, queries, 12, score).toPandas().sort_values(["query_id", "rank"])
+    far = -(points[:, None] * vectors).sum(axis=2) if score == "dot" else ((points[:, None] - vectors) ** 2).sum(axis=2)
+    best = np.lexsort((np.broadcast_to(np.arange(400), far.shape), far), axis=1)[:, :12]
+    assert hits["id"].tolist() == best.ravel().tolist()
+    np.testing.assert_allclose(hits["score"].abs(), np.abs(np.take_along_axis(far, best, 1)).ravel())
+    assert vx.knn(corpus.limit(0), queries, 3, score).count() == vx.knn(corpus, queries.limit(0), 3, score).count() == 0
+
+
 def test_role_shaping_hand_case(spark):
     turns = spark.createDataFrame([(1, 0, "system", "s"), (1, 1, "user", "u"), (1, 2, "model", "m")],
                                   "conv_id long, turn long, role string, text string")
