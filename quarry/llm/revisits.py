@@ -64,12 +64,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses, ``resolved``, ``changed`` if a validator differs or none can be
     compared, or ``missing`` if no full response came before; the last two keep
     their own values and have no source. Only responses with status 200 count as
-    full. Records without a time come before all others; a record_id that occurs
-    more than once is taken once.
+    full. Records without a time come before all others. Of records that share a
+    record_id the one with the smallest values, in the order above, stands for all.
+    Records without a record_id come back as they are, revisits as ``missing``, and
+    are no source for others.
     """
     headers = F.coalesce("headers", F.expr(NO_HEADERS))
-    records = records.select("record_id", "url", "captured_at", "kind", "status", headers.alias("headers"), "digest") \
-        .where("record_id is not null").dropDuplicates(["record_id"])
+    records = records.select("record_id", "url", "captured_at", "kind", "status", headers.alias("headers"), "digest")
+    unnamed = records.where("record_id is null")
+    values = F.min(F.struct("url", "captured_at", "kind", "status", "headers", "digest")).alias("first")
+    records = records.where("record_id is not null").groupBy("record_id").agg(values).select("record_id", "first.*")
     full = F.coalesce((F.col("kind") == "response") & (F.col("status") == 200), F.lit(False))
     checks = {"etag": F.regexp_replace(header(F.col("headers"), "etag"), "^W/", ""),
               "modified": header(F.col("headers"), "last-modified"), "digest": F.col("digest")}
@@ -92,10 +96,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     names = F.transform(updates, lambda h: F.lower(h["name"]))
     stored = F.filter("_headers", lambda h: ~F.array_contains(names, F.lower(h["name"])))
     resolved = F.col("source_id").isNotNull()
+    own_state = F.when(F.col("kind") == "response", "full").otherwise("missing")
+    as_is = unnamed.select("record_id", "url", "captured_at", "kind", own_state.alias("state"),
+                           F.lit(None).cast(unnamed.schema["record_id"].dataType).alias("source_id"), "status", "headers", "digest")
     return joined.select(
         "record_id", "url", "captured_at", "kind",
-        F.coalesce("state", F.when(F.col("kind") == "response", "full"), F.lit("missing")).alias("state"),
+        F.coalesce("state", own_state).alias("state"),
         F.coalesce("source_id", F.when(full, F.col("record_id"))).alias("source_id"),
         F.when(resolved, F.col("_status")).otherwise(F.col("status")).alias("status"),
         F.when(resolved, F.concat(stored, updates)).otherwise(F.col("headers")).alias("headers"),
-        F.when(resolved, F.col("_digest")).otherwise(F.col("digest")).alias("digest"))
+        F.when(resolved, F.col("_digest")).otherwise(F.col("digest")).alias("digest")).unionByName(as_is)

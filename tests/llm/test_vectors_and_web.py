@@ -126,6 +126,14 @@ def test_revisits_take_the_latest_earlier_response(spark):
         1: ("full", 1), 2: ("resolved", 1), 3: ("full", 3), 4: ("changed", None), 5: ("full", None), 6: ("resolved", 3),
         7: ("missing", None), 8: ("missing", None)}
     assert sorted(tuple(h) for h in got[2]["headers"]) == [("Content-Type", "text/html"), ("ETag", "W/v1"), ("date", "2")]
+    # Without an id nothing is lost; of two records with one id always the same one is taken.
+    odd = [record(None, "http://a.com/x", "04:00", "revisit", "v1"), record(None, "http://b.com/", "04:00", "response", "v9"),
+           record(9, "http://b.com/", "06:00", "revisit", "v9"), record(9, "http://a.com/x", "02:30", "revisit", "v1")]
+    unnamed = spark.createDataFrame(rows + odd, schema).selectExpr(
+        "* except (captured_at)", "cast(captured_at as timestamp) captured_at").repartition(5)
+    found = resolve_revisits(unnamed).collect()
+    assert sorted(r["state"] for r in found if r["record_id"] is None) == ["full", "missing"]
+    assert [(r["url"], r["source_id"]) for r in found if r["record_id"] == 9] == [("http://a.com/x", 1)] and len(found) == 11
     assert got[2]["status"] == 200 and resolve_revisits(records.limit(0)).count() == 0
 
 
