@@ -9,6 +9,7 @@ pattern on. Patterns without a mandatory trigram run on every text.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +20,8 @@ from quarry.sources.tables import read_table
 
 _SMALL_CLASS = 8
 _MOST_ALTERNATIVES = 256
+_STRETCH = 200
+_NO_SPANS = "cast(array() as array<struct<start: int, order: int, end: int, kind: string>>)"
 _OPEN = ("",)
 
 
@@ -101,27 +104,48 @@ def candidate_rules(postings: DataFrame, queries: dict[str, list[frozenset[str]]
             .select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """array<struct<start, order, end, kind>> of the matches of ``rule``, in code points.
 
     The text around the matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions. They are added up in stretches of
+    ``_STRETCH`` matches: Spark copies what an aggregate has gathered at each
+    step, which one long stretch would pay for with the square of its length.
     """
     between = F.split(text, rule.pattern, -1)
     pairs = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(
-        "cast(array() as array<struct<start: int, order: int, end: int, kind: string>>)").alias("spans"))
+
+    def chars(pair: Column) -> Column:
+        return F.length(pair["gap"]) + F.coalesce(F.length(pair["hit"]), F.lit(0))
 
     def step(so_far: Column, pair: Column) -> Column:
         first = so_far["at"] + F.length(pair["gap"])
-        last = first + F.length(pair["hit"])
         value = pair["hit"] if not rule.group else F.regexp_extract(pair["hit"], rule.pattern, rule.group)
-        span = F.struct(first.alias("start"), F.lit(order).alias("order"), last.alias("end"),
+        span = F.struct(first.alias("start"), F.lit(order).alias("order"), (first + F.length(pair["hit"])).alias("end"),
                         F.lit(rule.kind).alias("kind"))
         kept = F.when(F.length(value) >= rule.min_chars, F.array_append(so_far["spans"], span))
-        return F.struct(F.coalesce(last, first).alias("at"), F.coalesce(kept, so_far["spans"]).alias("spans"))
+        return F.struct((so_far["at"] + chars(pair)).alias("at"), F.coalesce(kept, so_far["spans"]).alias("spans"))
+
+    def of_stretch(stretch: Column) -> Column:
+        start = F.struct(stretch["at"].alias("at"), F.expr(_NO_SPANS).alias("spans"))
+        return F.aggregate(stretch["pairs"], start, step, lambda done: done["spans"])
+
+    def positions(stretches: Column) -> Column:
+        sizes = F.transform(stretches, lambda s: F.aggregate(s, F.lit(0), lambda sum_, pair: sum_ + chars(pair)))
+        return F.aggregate(F.slice(sizes, 1, F.size(sizes) - 1), F.array(F.lit(0)),
+                           lambda at, size: F.array_append(at, F.element_at(at, -1) + size))
+
+    def cut(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / _STRETCH).cast("int")),
+                           lambda i: F.slice(pairs, i * _STRETCH + 1, F.lit(_STRETCH)))
 
-    return F.aggregate(pairs, start, step, lambda done: done["spans"])
+    return _once(_once(pairs, cut), lambda stretches: F.flatten(F.transform(
+        F.arrays_zip(stretches.alias("pairs"), positions(stretches).alias("at")), of_stretch)))
 
 
 def scan_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -135,7 +159,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + M
     indexed = {kind: q for kind, q in queries.items() if q}
     trigrams = sorted({t for q in indexed.values() for clause in q for t in clause})
     text = F.coalesce(docs["text"], F.lit(""))
-    none = F.expr("cast(array() as array<struct<start: int, order: int, end: int, kind: string>>)")
+    none = F.expr(_NO_SPANS)
     if trigrams:
         found = candidate_rules(trigram_postings(docs, trigrams), indexed).withColumnsRenamed(
             {"doc_id": "_found_id", "kinds": "_kinds"})

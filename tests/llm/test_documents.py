@@ -125,6 +125,14 @@ def test_secrets_match_plain_patterns(spark):
         assert set(listed.split(",")) - {""} <= set(row["spans"].split(","))
 
 
+def test_text_full_of_secrets_is_scanned_in_linear_time(spark):
+    text = "token=abcdef1 é " * 100_000
+    row = secret_scan.secret_report(documents(spark, [text])).first()
+    spans = ",".join(f"assign:{16 * i}:{16 * i + 13}" for i in range(100_000))
+    assert row["n_assign"] == 100_000 and row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+    assert secret_scan.secret_report(documents(spark, [])).count() == 0
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     assert secret_scan.trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
