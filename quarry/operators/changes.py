@@ -11,25 +11,28 @@ Plan. Everything except new-key generation is independent per key: after
 keys are known, each key's events are ordered by ``seq`` in a window
 partitioned by key, which tells whether the key was present before each
 event and what the key's final rows are. New keys depend on the running
-maximum key, which only events near the top can move: no key at or below
-L = the largest starting key that is never deleted can ever be produced by
-an insert. So only inserts and deletes of keys above L (the frontier, small
-next to the table) are replayed in ``seq`` order to number the inserts.
+maximum key: each insert raises it by one, and few deletes lower it. Those
+deletes are found first; the keys are then running sums over all inserts.
 """
 
 from __future__ import annotations
 
-import heapq
+import bisect
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import with_position, with_running_sums
 from quarry.operators.validation import Rule, any_broken
+from quarry.session import ensure_checkpoint_dir
 
 KNOWN_OPS = ("insert", "update", "delete")
 
+#: This many deletes near the largest key are replayed in one go; beyond it, more are ruled out first.
+REPLAYED_DELETES = 100_000
+
 
 def normalise_changes(changes: DataFrame, rules: list[Rule], change_id: str = "change_id",
                       op: str = "op") -> DataFrame:
@@ -45,68 +48,114 @@ def normalise_changes(changes: DataFrame, rules: list[Rule], change_id: str = "c
     return once.withColumn("_op", op_n).withColumn("_pre", pre)
 
 
-def _frontier_floor(table: DataFrame, effective: DataFrame, key: str) -> DataFrame:
-    """One row ``floor``: the largest starting key with no delete request (0 if none)."""
-    deleted = effective.where(F.col("_op") == "delete").select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    kept = table.select(key).distinct().join(deleted, key, "left_anti")
-    return kept.agg(F.greatest(F.coalesce(F.max(key), F.lit(0)), F.lit(0)).cast("long").alias("floor"))
+def _bounds(table: DataFrame, deletes: DataFrame, key: str) -> tuple[int, int]:
+    """The largest starting key with no delete request, and the largest starting key; 0 if there is none."""
+    asked = deletes.select(key, F.lit(True).alias("_asked")).distinct()
+    keys = table.select(key).distinct().join(asked, key, "left")
+    row = keys.agg(F.max(F.when(F.col("_asked").isNull(), F.col(key))).alias("floor"), F.max(key).alias("top")).head()
+    return max(row["floor"] or 0, 0), max(row["top"] or 0, 0)
+
 
+def _outgrown_at(deletes: DataFrame, top: int) -> DataFrame:
+    """For each key with a delete request, the next key above it (and above ``top``) that has none.
+
+    Runs of neighbouring keys share the difference of key and position. Once an
+    insert has taken the key after a run, the run can never hold the largest key again.
+    """
+    keys = deletes.select(F.greatest("key", F.lit(top)).alias("_k")).distinct()
+    runs = with_position(keys, [F.col("_k")], "_at").withColumn("_run", F.col("_k") - F.col("_at"))
+    ends = runs.groupBy("_run").agg((F.max("_k") + 1).alias("outgrown"))
+    return runs.join(ends, "_run").select("_k", "outgrown")
 
-def _number_inserts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay frontier events in seq order and give each insert its new key.
 
-    Rows are (kind, seq, key, floor): kind 0 is a starting key above the
-    floor, 1 an insert, 2 a delete. Present frontier keys sit in a max-heap
-    with lazy removal; the running maximum is the heap top or the floor.
+def _relevant_deletes(deletes: DataFrame, floor: int, top: int, enough: int) -> DataFrame:
+    """The deletes that may lower the largest key; ``inserts`` counts the inserts before each.
+
+    After i inserts and d deletes the largest key is at least floor + i - d, so
+    deletes of keys that are outgrown by then cannot matter. Without them d is
+    smaller, which rules out more. This goes on until ``enough`` are left or none drops out.
+    """
+    left = deletes.where(F.col("key") <= top + F.col("inserts")).checkpoint()
+    count = left.count()
+    if count <= enough:
+        return left
+    left = (left.withColumn("_k", F.greatest("key", F.lit(top))).join(_outgrown_at(deletes, top), "_k").drop("_k"))
+    while count > enough:
+        counted = with_running_sums(left, [F.col("seq")], {"_deletes": F.lit(1)})
+        left = counted.where(floor + F.col("inserts") - F.col("_deletes") < F.col("outgrown")).drop("_deletes")
+        left, before = left.checkpoint(), count
+        count = left.count()
+        if count == before:
+            break
+    return left
+
+
+def _replay_deletes(floor: int):
+    """Follow the largest key through the deletes, and return by how much each lowers it.
+
+    Rows come in order: starting keys above the floor (``inserts`` is -1), then deletes.
+    Present keys are kept as ranges, since inserts only ever extend the last one.
+    """
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        starts, stops, gone, done = [floor], [floor], set(), 0
+        for pdf in batches:
+            drops = []
+            for seq, key, inserts in zip(pdf["seq"], pdf["key"], pdf["inserts"]):
+                if inserts < 0:
+                    if key == stops[-1] + 1:
+                        stops[-1] = key
+                    else:
+                        starts.append(key)
+                        stops.append(key)
+                    continue
+                stops[-1] += inserts - done
+                done = inserts
+                at = bisect.bisect_right(starts, key) - 1
+                if at < 0 or key > stops[at] or key <= floor:
+                    continue
+                gone.add(key)
+                top = stops[-1]
+                while stops[-1] in gone:
+                    gone.remove(stops[-1])
+                    stops[-1] -= 1
+                    if stops[-1] < starts[-1]:
+                        starts.pop()
+                        stops.pop()
+                if stops[-1] < top:
+                    drops.append((seq, stops[-1] - top))
+            yield pd.DataFrame(drops, columns=["seq", "step"])
+
+    return replay
+
+
+def assign_insert_keys(table: DataFrame, effective: DataFrame, key: str, order: str = "seq",
+                       enough: int = REPLAYED_DELETES) -> DataFrame:
+    """(seq, new_key) for every insert still to be applied.
+
+    The largest key rises by one with each insert and falls with some deletes, so
+    new keys are running sums of these steps. Only the deletes that may lower the
+    largest key are replayed one after another, and no inserts.
     """
-    present: set[int] = set()
-    heap: list[int] = []
-    floor = None
-    for pdf in batches:
-        out_seq, out_key = [], []
-        kinds = pdf["kind"].to_numpy()
-        seqs = pdf["seq"].to_numpy()
-        keys = pdf["key"].to_numpy()
-        floors = pdf["floor"].to_numpy()
-        for i in range(len(pdf)):
-            if floor is None:
-                floor = int(floors[i])
-            kind = int(kinds[i])
-            if kind == 0:
-                k = int(keys[i])
-                if k not in present:
-                    present.add(k)
-                    heapq.heappush(heap, -k)
-            elif kind == 1:
-                while heap and -heap[0] not in present:
-                    heapq.heappop(heap)
-                top = -heap[0] if heap else floor
-                k = max(top, floor) + 1
-                present.add(k)
-                heapq.heappush(heap, -k)
-                out_seq.append(int(seqs[i]))
-                out_key.append(k)
-            else:
-                present.discard(int(keys[i]))
-        if out_seq:
-            yield pd.DataFrame({"seq": out_seq, "new_key": out_key})
-
-
-def assign_insert_keys(table: DataFrame, effective: DataFrame, key: str, order: str = "seq") -> DataFrame:
-    """(seq, new_key) for every insert still to be applied."""
-    floor = _frontier_floor(table, effective, key)
-    # ``floor`` is a one-row aggregate; broadcasting it is bounded.
-    start = (table.select(F.col(key).alias("key")).distinct().crossJoin(F.broadcast(floor))
-             .where(F.col("key") > F.col("floor"))
-             .select(F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"), "key", "floor"))
-    events = effective.crossJoin(F.broadcast(floor)).where(
-        (F.col("_op") == "insert") | ((F.col("_op") == "delete") & (F.col(key) > F.col("floor"))))
-    events = events.select(F.when(F.col("_op") == "insert", 1).otherwise(2).alias("kind"),
-                           F.col(order).cast("long").alias("seq"), F.col(key).cast("long").alias("key"), "floor")
-    frontier = start.unionByName(events)
-    # Starting keys (null seq) come first, then events in arrival order.
-    ordered = frontier.repartition(1).sortWithinPartitions(F.col("seq").asc_nulls_first(), F.col("kind").asc())
-    return ordered.mapInPandas(_number_inserts, "seq long, new_key long")
+    ensure_checkpoint_dir(table.sparkSession)
+    is_insert = F.col("_op") == "insert"
+    events = effective.where(F.col("_op").isin("insert", "delete")).select(
+        F.col(order).cast("long").alias("seq"), is_insert.alias("insert"),
+        F.when(~is_insert, F.col(key)).cast("long").alias("key"))
+    floor, top = _bounds(table, events.where("key is not null").select(F.col("key").alias(key)), key)
+    events = events.where(F.col("insert") | (F.col("key") > floor))
+    counted = with_running_sums(events, [F.col("seq")], {"inserts": F.col("insert").cast("long")})
+    deletes = _relevant_deletes(counted.where(~F.col("insert")).drop("insert"), floor, top, enough)
+    # Every starting key above the floor has a delete request.
+    start = table.where(F.col(key) > floor).select(F.lit(0).cast("long").alias("seq"),
+                                                   F.col(key).cast("long").alias("key"),
+                                                   F.lit(-1).cast("long").alias("inserts")).distinct()
+    # One task sees these few rows only: each delete depends on where the ones before it left the largest key.
+    ordered = (start.unionByName(deletes.select("seq", "key", "inserts")).repartition(1)
+               .sortWithinPartitions("inserts", "seq", "key"))
+    drops = ordered.mapInPandas(_replay_deletes(floor), "seq long, step long")
+    steps = events.where("insert").select("seq", F.lit(1).cast("long").alias("step")).unionByName(drops)
+    numbered = with_running_sums(steps, [F.col("seq")], {"risen": F.col("step")})
+    return numbered.where("step = 1").select("seq", (F.col("risen") + top).alias("new_key"))
 
 
 def resolve_changes(table: DataFrame, changes: DataFrame, key: str, values: list[str], rules: list[Rule],

@@ -1,4 +1,5 @@
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -56,3 +57,31 @@ def test_deleted_largest_key_is_reused_and_updates_write_nulls(spark):
                                                              registry.VALUE_COLUMNS).collect()}
     assert sorted(final) == [1, 2, 3]
     assert final[2]["age"] is None and final[2]["name"] == "Upd"
+
+
+@pytest.mark.parametrize("enough", [0, 1_000])
+def test_many_inserts_and_deletes_near_the_largest_key(spark, enough):
+    draw = random.Random(7)
+    keys = [1, 2, 3, 7, 8, 20, 21, 40]
+    present, expected, events = set(keys), [], []
+    for seq in range(3_000):
+        top = max(present, default=0)
+        if draw.random() < 0.6:
+            events.append((seq, "insert", None))
+            expected.append((seq, top + 1))
+            present.add(top + 1)
+        else:
+            gone = max(1, top + 2 - int(draw.expovariate(1 / draw.choice([2, 500]))))
+            events.append((seq, "delete", gone))
+            present.discard(gone)
+    table = spark.createDataFrame([(k,) for k in keys], "passenger_id long")
+    log = spark.createDataFrame(events, "seq long, _op string, passenger_id long")
+    got = ch.assign_insert_keys(table, log, "passenger_id", enough=enough)
+    assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_deletes_of_outgrown_keys_are_not_replayed(spark):
+    # Every third new key is deleted long after it came, so no delete can lower the largest key.
+    events = [(2 * i, i - 1_000 if i % 3 == 0 and i > 1_000 else None, i) for i in range(6_000)]
+    deletes = spark.createDataFrame([(seq, key, i) for seq, key, i in events if key], "seq long, key long, inserts long")
+    assert ch._relevant_deletes(deletes, 0, 0, 0).count() < 10
