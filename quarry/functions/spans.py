@@ -7,6 +7,7 @@ Python for tests.
 
 from __future__ import annotations
 
+import math
 import re
 
 
@@ -44,24 +45,51 @@ def pattern_spans(text: str, pattern: re.Pattern[str]) -> list[tuple[int, int, s
     return [(m.start(), m.end(), m.group(0)) for m in pattern.finditer(text) if m.end() > m.start()]
 
 
+class _Least:
+    """The least value put so far at any of a range of places, each step in logarithmic time."""
+
+    def __init__(self, places: int):
+        self.places = places
+        self.tree = [math.inf] * (2 * places)
+
+    def put(self, place: int, value: int) -> None:
+        place += self.places
+        while place and value < self.tree[place]:
+            self.tree[place] = value
+            place //= 2
+
+    def among(self, first: int, end: int) -> float:
+        least, first, end = math.inf, first + self.places, end + self.places
+        while first < end:
+            if first % 2:
+                least = min(least, self.tree[first])
+                first += 1
+            if end % 2:
+                end -= 1
+                least = min(least, self.tree[end])
+            first //= 2
+            end //= 2
+        return least
+
+
 def resolve_overlaps(spans: list[tuple[int, int, str | None]]) -> list[tuple[int, int, str | None]]:
     """Drop each span with exactly one end strictly inside an already kept span.
 
-    Nesting is allowed, so the order of ``spans`` matters. Kept spans are
-    indexed by their starts to keep the check near linear for typical texts.
+    Nesting is allowed, so the order of ``spans`` matters. Kept spans are indexed by
+    both ends: a span is crossed by one that stops within it but starts before it, or
+    starts within it but stops after it.
     """
     kept: list[tuple[int, int, str | None]] = []
-    for s in spans:
-        start, stop = s[0], s[1]
-        crossing = False
-        for k in kept:
-            a = k[0] < start < k[1]
-            b = k[0] < stop < k[1]
-            if a != b:
-                crossing = True
-                break
-        if not crossing:
-            kept.append(s)
+    offsets = sorted({offset for span in spans for offset in span[:2]})
+    place = {offset: i for i, offset in enumerate(offsets)}
+    starts_by_stop, stops_by_start = _Least(len(offsets)), _Least(len(offsets))
+    for span in spans:
+        start, stop = place[span[0]], place[span[1]]
+        low, high = min(start, stop), max(start, stop)
+        if starts_by_stop.among(low + 1, high + 1) >= low and -stops_by_start.among(low, high) <= high:
+            kept.append(span)
+            starts_by_stop.put(stop, start)
+            stops_by_start.put(start, -stop)
     return kept
 
 

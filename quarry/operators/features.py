@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quarry.operators.ranking import with_position, with_running_sums
+from quarry.session import ensure_checkpoint_dir
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -72,31 +74,48 @@ def coerce_columns(df: DataFrame, numbers: dict[str, str], texts: list[str], def
     return df.select(*kept, *typed, F.when(F.size(errs) > 0, F.array_join(errs, ",")).alias(error))
 
 
-def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """One row: the exact median of the non-null values of ``col`` (null if none).
+def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column, number, text, rows): how often each value of each column occurs, nulls too, from one pass."""
+    def number(c: str) -> Column:
+        return F.col(c) if isinstance(df.schema[c].dataType, NumericType) else F.lit(None)
+    cells = [F.struct(F.lit(c).alias("column"), number(c).cast("double").alias("number"),
+                      F.col(c).cast("string").alias("text")) for c in cols]
+    return df.select(F.inline(F.array(*cells))).groupBy("column", "number", "text").agg(
+        F.count(F.lit(1)).alias("rows"))
 
-    With m values the median averages the values at positions floor((m+1)/2)
-    and ceil((m+1)/2). Only distinct values and their counts are ranked.
-    """
-    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    cum = with_running_sums(counts, [F.col("v").asc()], {"upto": F.col("c")})
-    m = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("m"))
-    lo = F.floor((F.col("m") + 1) / 2)
-    hi = F.ceil((F.col("m") + 1) / 2)
-    # One-row total broadcast against the distinct values.
-    marked = cum.crossJoin(F.broadcast(m))
-    def covers(k: Column) -> Column:
-        return (F.col("upto") - F.col("c") < k) & (F.col("upto") >= k)
 
-    picked = marked.agg(F.max(F.when(covers(lo), F.col("v"))).alias("lo"),
-                        F.max(F.when(covers(hi), F.col("v"))).alias("hi"))
-    return picked.select(((F.col("lo").cast("double") + F.col("hi").cast("double")) / 2).alias("median"))
+def _medians(counts: DataFrame) -> DataFrame:
+    """(column, median): exact, as the mean of the values at positions floor((m+1)/2) and ceil((m+1)/2) of m."""
+    ranked = with_running_sums(counts.where("number is not null"), [F.col("column"), F.col("number")],
+                               {"upto": F.col("rows")})
+    # One row per column: a bounded broadcast.
+    sizes = ranked.groupBy("column").agg(F.min(F.col("upto") - F.col("rows")).alias("before"), F.sum("rows").alias("m"))
+    upto, placed = F.col("upto") - F.col("before"), ranked.join(F.broadcast(sizes), "column")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((upto - F.col("rows") < place) & (upto >= place), F.col("number")))
+    return placed.groupBy("column").agg(
+        ((value_at(F.floor((F.col("m") + 1) / 2)) + value_at(F.ceil((F.col("m") + 1) / 2))) / 2).alias("median"))
+
 
+def column_fills(df: DataFrame, medians: list[str], modes: list[str]) -> DataFrame:
+    """One row per column: ``median`` or ``mode``, sorted ``categories`` (both as text) and ``missing_rows``.
 
-def mode_value(df: DataFrame, col: str) -> DataFrame:
-    """One row: the most frequent non-null value of ``col``; the smallest on a tie."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    return counts.agg(F.min_by("v", F.struct((-F.col("c")).alias("nc"), F.col("v"))).alias("mode"))
+    The rows are read once, for all columns together. A mode is the smallest value on
+    a tie. A column without values has null fills and no categories.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = value_counts(df, medians + modes).checkpoint()
+    mode = F.min_by("text", F.when(F.col("text").isNotNull(), F.struct(-F.col("rows"), "number", "text")))
+    is_mode = F.col("column").isin(modes)
+    found = counts.groupBy("column").agg(
+        F.sum(F.when(F.col("text").isNull(), F.col("rows")).otherwise(0)).alias("missing_rows"),
+        mode.alias("mode"), F.array_sort(F.collect_set(F.when(is_mode, F.col("text")))).alias("categories"))
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, medians + modes))).alias("column"))
+    return (names.join(found, "column", "left").join(_medians(counts.where(~is_mode)), "column", "left")
+            .select("column", "median", F.when(is_mode, F.col("mode")).alias("mode"),
+                    F.coalesce("categories", F.array().cast("array<string>")).alias("categories"),
+                    F.coalesce("missing_rows", F.lit(0)).alias("missing_rows")))
 
 
 def missing_count(df: DataFrame, col: str) -> Column:
@@ -108,12 +127,6 @@ def one_hot(value: Column, categories: Column) -> Column:
     return F.transform(categories, lambda c: F.coalesce((c == value).cast("int"), F.lit(0)))
 
 
-def sorted_categories(df: DataFrame, col: str, fill: Column | None = None) -> Column:
-    """Aggregate: the distinct values of ``col`` (after ``fill``), code-point sorted."""
-    v = F.coalesce(F.col(col), fill) if fill is not None else F.col(col)
-    return F.array_sort(F.collect_set(v))
-
-
 def class_quotas(df: DataFrame, label: str, fraction: float) -> DataFrame:
     """Test rows per class for an exact stratified split.
 

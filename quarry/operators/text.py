@@ -2,8 +2,7 @@
 
 Each text is handled in its own row: clauses come from a JVM ``split``;
 finding every match of a literal or a pattern with its offsets runs in an
-Arrow-batched pandas UDF over whole texts; markup is built with array
-expressions. No text is ever joined to its own clauses, which would copy a
+Arrow-batched pandas UDF over whole texts, and so does markup. No text is ever joined to its own clauses, which would copy a
 long text once per clause.
 """
 
@@ -129,29 +128,9 @@ def annotate_spans(rules: list[Column]) -> Column:
     return resolve_overlaps(listed)
 
 
-def _escape(col: Column) -> Column:
-    return F.replace(F.replace(col, F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
-
-
-def mark_spans(text: Column, spans: Column) -> Column:
-    """Escaped markup of ``text`` with <mark> tags around each span.
-
-    Boundaries are sorted by (offset, closing before opening, list order);
-    the text between consecutive boundaries is copied with '<' and '>'
-    escaped.
-    """
-    def bounds_of(s, i):
-        return F.array(
-            F.struct(s["start"].alias("pos"), F.lit(1).alias("kind"), i.alias("i"), s["cls"].alias("cls")),
-            F.struct(s["stop"].alias("pos"), F.lit(0).alias("kind"), i.alias("i"), s["cls"].alias("cls")))
-    bounds = F.array_sort(F.flatten(F.transform(spans, bounds_of)))
-    total = F.char_length(text)
-
-    def piece(b, j):
-        nxt = F.coalesce(F.try_element_at(bounds, j + 2)["pos"], total)
-        tag = F.when(b["kind"] == 0, F.lit("</mark>")).when(b["cls"].isNull(), F.lit("<mark>")).otherwise(
-            F.concat(F.lit('<mark class="'), b["cls"], F.lit('">')))
-        return F.concat(tag, _escape(F.substring(text, b["pos"] + 1, nxt - b["pos"])))
-    head_len = F.coalesce(F.try_element_at(bounds, F.lit(1))["pos"], total)
-    head = _escape(F.substring(text, F.lit(1), head_len))
-    return F.concat(head, F.array_join(F.transform(bounds, piece), ""))
+@F.pandas_udf(T.StringType())
+def mark_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
+    """Escaped markup of each text with <mark> tags around its spans; each text is cut once, from start to end."""
+    return pd.Series([None if t is None or found is None else
+                      sp.mark_spans(t, [(s["start"], s["stop"], s["cls"]) for s in found])
+                      for t, found in zip(text, spans)], dtype=object)

@@ -67,30 +67,12 @@ def registry_train(spark: SparkSession, base: str) -> DataFrame:
 
 def median_fills(train: DataFrame, cols: list[str] = MEDIAN_COLUMNS) -> DataFrame:
     """Per column: exact median of the training values and the rows missing it."""
-    parts = []
-    for c in cols:
-        med = fx.exact_median(train, c)
-        miss = train.agg(fx.missing_count(train, c).alias("missing_rows"))
-        parts.append(med.crossJoin(miss).select(F.lit(c).alias("column"), F.col("median").alias("fill_value"),
-                                                "missing_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return fx.column_fills(train, cols, []).select("column", F.col("median").alias("fill_value"), "missing_rows")
 
 
 def mode_fills(train: DataFrame, cols: list[str] = MODE_COLUMNS) -> DataFrame:
     """Per column: most frequent training value as text, and the rows missing it."""
-    parts = []
-    for c in cols:
-        mode = fx.mode_value(train, c)
-        miss = train.agg(fx.missing_count(train, c).alias("missing_rows"))
-        parts.append(mode.crossJoin(miss).select(F.lit(c).alias("column"),
-                                                 F.col("mode").cast("string").alias("fill_value"), "missing_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return fx.column_fills(train, [], cols).select("column", F.col("mode").alias("fill_value"), "missing_rows")
 
 
 def impute_passenger_numbers(spark: SparkSession, base: str) -> DataFrame:
@@ -119,19 +101,12 @@ def approx_passenger_medians(spark: SparkSession, base: str) -> DataFrame:
 
 def fitted_inputs(train: DataFrame) -> DataFrame:
     """One row of everything fitted on training rows: medians, modes, categories."""
-    fills = None
-    for c in MEDIAN_COLUMNS:
-        part = fx.exact_median(train, c).select(F.col("median").alias(f"fill_{c}"))
-        fills = part if fills is None else fills.crossJoin(part)
-    for c in MODE_COLUMNS:
-        part = fx.mode_value(train, c).select(F.col("mode").alias(f"fill_{c}"))
-        fills = fills.crossJoin(part)
-    cats = train.agg(*[F.collect_set(F.col(c)).alias(f"raw_{c}") for c in CATEGORY_COLUMNS])
-    fills = fills.crossJoin(cats)
-    for c in CATEGORY_COLUMNS:
-        filled = F.when(F.col(f"fill_{c}").isNotNull(), F.array_union(F.col(f"raw_{c}"), F.array(F.col(f"fill_{c}"))))
-        fills = fills.withColumn(f"cats_{c}", F.array_sort(F.coalesce(filled, F.col(f"raw_{c}")))).drop(f"raw_{c}")
-    return fills
+    def of(c: str, value: str) -> Column:
+        return F.first(F.when(F.col("column") == c, F.col(value)), ignorenulls=True)
+    fills = fx.column_fills(train, MEDIAN_COLUMNS, MODE_COLUMNS)
+    return fills.agg(*[of(c, "median").alias(f"fill_{c}") for c in MEDIAN_COLUMNS],
+                     *[of(c, "mode").cast(train.schema[c].dataType).alias(f"fill_{c}") for c in MODE_COLUMNS],
+                     *[of(c, "categories").alias(f"cats_{c}") for c in CATEGORY_COLUMNS])
 
 
 def with_fitted(rows: DataFrame, fitted: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ from quarry.operators import features as fx
 from quarry.plans import features as fp
 
 
-def test_median_and_mode_hand_cases(spark):
-    nums = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
-    assert fx.exact_median(nums, "v").first()["median"] == 2.5
-    cats = spark.createDataFrame([("S",), ("S",), ("C",), ("C",), (None,)], "v string")
-    assert fx.mode_value(cats, "v").first()["mode"] == "C"
-    empty = spark.createDataFrame([(None,)], "v double")
-    assert fx.exact_median(empty, "v").first()["median"] is None
+def test_fill_values_hand_cases(spark):
+    rows = [(1.0, 9, "S", 10), (2.0, 9, "S", 9), (3.0, 7, "C", 9), (10.0, 7, "C", 10), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "a double, b int, port string, size int")
+    got = {r["column"]: r for r in fx.column_fills(df, ["a", "b"], ["port", "size"]).collect()}
+    assert (got["a"]["median"], got["b"]["median"], got["port"]["mode"], got["size"]["mode"]) == (2.5, 8.0, "C", "9")
+    assert got["port"]["categories"] == ["C", "S"] and {r["missing_rows"] for r in got.values()} == {1}
+    for nothing in (df.limit(0), df.where("a is null")):
+        assert all(r["median"] is None and r["mode"] is None and r["categories"] == []
+                   for r in fx.column_fills(nothing, ["a", "b"], ["port", "size"]).collect())
 
 
 def test_coercion_hand_cases(spark):

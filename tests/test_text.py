@@ -1,5 +1,7 @@
 import os
+import random
 import re
+import time
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -67,3 +69,28 @@ def test_speech_manifest_names(spark):
     r = books.speech_manifest(df).first()
     assert r["url"].endswith("q=a%20b/c~%2A") and r["books"] == 2
     assert r["file_name"] == hashlib.sha256("zh-TW\na b/c~*".encode()).hexdigest() + ".mp3"
+
+
+def _crosses(span, kept):
+    return (kept[0] < span[0] < kept[1]) != (kept[0] < span[1] < kept[1])
+
+
+def test_overlap_index_equals_comparing_all_pairs():
+    draw = random.Random(3)
+    for size in [0, 1, 5, 40, 300]:
+        spans = [(a, a + draw.randrange(0, 12), None) for a in (draw.randrange(size * 3) for _ in range(size))]
+        kept = []
+        for span in spans:
+            if not any(_crosses(span, k) for k in kept):
+                kept.append(span)
+        assert sp.resolve_overlaps(spans) == kept
+
+
+def test_a_long_text_with_many_spans_is_marked_in_seconds(spark):
+    text = "12 <b>, " * 250_000
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    html = books.annotate(df).select(tx.mark_spans(F.col("text"), F.col("spans"))).first()[0]
+    assert html.count("<mark") == html.count("</mark>") >= 250_000
+    assert re.sub("</?mark[^>]*>", "", html) == sp.escape_markup(text)
+    assert time.monotonic() - started < 60
