@@ -12,11 +12,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import vectors as vf
 from quarry.session import ensure_checkpoint_dir
+from quarry.sources import buckets as bk
 
 QUERY_TILE_ROWS = 10_000
 CORPUS_TILE_ROWS = 20_000
@@ -48,6 +49,46 @@ def new_ids_only(candidates: DataFrame, existing: DataFrame | None, id_col: str)
     return candidates.join(existing.select(id_col), id_col, "left_anti")
 
 
+#: A stored vector as it came, when it came, and scaled to unit length.
+COLLECTION_SCHEMA = "id long, raw array<float>, indexed_at timestamp, vector array<float>"
+
+
+def merge_vectors(rows: DataFrame, root: str, version: int | None = None, buckets: int = bk.BUCKETS) -> int:
+    """Add well-formed rows (id, vector, indexed_at) to the collection at ``root``; returns the buckets rewritten.
+
+    Each id keeps its earliest vector. Buckets without a new id or an earlier vector are
+    left alone, so adding the same rows again writes nothing. ``version`` numbers
+    the update; one that runs again starts from the versions before its own.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    if version is None:
+        version = max(bk.versions(spark, root), default=-1) + 1
+    stored = bk.bucket_folders(spark, root, below=version)
+    first = F.struct("indexed_at", "raw")
+    fresh = (rows.select("id", F.col("vector").cast("array<float>").alias("raw"),
+                         F.col("indexed_at").cast("timestamp").alias("indexed_at"))
+             .groupBy("id").agg(F.min(first).alias("first")).withColumn("bucket", bk.bucket_of("id", buckets)).checkpoint())
+    # At most one row per bucket comes to the driver, here and below.
+    reached = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+    old = bk.read_folders(spark, [stored[b] for b in reached if b in stored], COLLECTION_SCHEMA)
+    changed = (fresh.join(old.select("id", first.alias("held")), "id", "left")
+               .where(F.col("held").isNull() | (F.col("first") < F.col("held"))).drop("held").checkpoint())
+    touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+    if touched:
+        kept = bk.read_folders(spark, [stored[b] for b in touched if b in stored], COLLECTION_SCHEMA)
+        merged = (kept.select("id", first.alias("first"), bk.bucket_of("id", buckets).alias("bucket"))
+                  .unionByName(changed).repartition("bucket").groupBy("bucket", "id").agg(F.min("first").alias("first")))
+        bk.write_buckets(merged.select("id", "first.raw", "first.indexed_at",
+                                       vf.l2_normalize(F.col("first.raw")).alias("vector"), "bucket"), root, version)
+    return len(touched)
+
+
+def read_collection(spark: SparkSession, root: str) -> DataFrame:
+    """(id, vector) of every vector in the collection."""
+    return bk.read_folders(spark, list(bk.bucket_folders(spark, root).values()), COLLECTION_SCHEMA).select("id", "vector")
+
+
 def _top_k(k: int, score: str, names: tuple[str, str, str, str]):
     """The k best vectors of one tile for each query of another. Equal vectors get equal scores, so ties go by id."""
     qid, qvec, id_col, vector = names

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.strings import url_quote
 from quarry.operators import text as tx
+from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 KEY = "doc_id"
@@ -74,7 +75,10 @@ def speech_manifest(clauses: DataFrame, lang: str = SPEECH_LANG, url_prefix: str
 
 
 def book_speech_manifest(spark: SparkSession, base: str) -> DataFrame:
-    return speech_manifest(split_book_clauses(spark, base))
+    """Write the manifest of all books as a table for the synthesis service, and return it."""
+    path = run_dir(spark, "speech-manifest")
+    speech_manifest(split_book_clauses(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_reading_playlists(spark: SparkSession, base: str) -> DataFrame:
@@ -83,12 +87,6 @@ def build_reading_playlists(spark: SparkSession, base: str) -> DataFrame:
         KEY, "clause_no", "clause", speech_file_name(F.col("clause")).alias("file_name"), "start", "stop")
 
 
-def write_speech_manifest(spark: SparkSession, base: str, path: str) -> str:
-    """Write the manifest as a Parquet table for the synthesis service."""
-    book_speech_manifest(spark, base).write.mode("errorifexists").parquet(path)
-    return path
-
-
 _CLAUSES = """
 WITH p AS (
   SELECT doc_id, unnest(string_split_regex(text, '[\\n,.，。　]')) AS clause,

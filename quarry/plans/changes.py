@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import changes as ch
 from quarry.plans.registry import KEY, REGISTRY_RULES, VALUE_COLUMNS, passengers
+from quarry.session import ensure_checkpoint_dir, run_dir
 from quarry.sources.tables import read_table
 
 
@@ -16,9 +17,13 @@ def resolved_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_passenger_changes(spark: SparkSession, base: str) -> DataFrame:
-    """The registry after applying every change request in arrival order."""
-    table = passengers(spark, base)
-    return ch.apply_resolved(table, resolved_changes(spark, base), KEY, VALUE_COLUMNS)
+    """Apply every change request in arrival order; returns the new registry.
+
+    The new snapshot and the status of every request are written to a new folder.
+    """
+    folder = run_dir(spark, "registry-changes")
+    write_change_results(spark, base, f"{folder}/registry", f"{folder}/status")
+    return spark.read.parquet(f"{folder}/registry")
 
 
 def passenger_change_status(spark: SparkSession, base: str) -> DataFrame:
@@ -32,6 +37,7 @@ def write_change_results(spark: SparkSession, base: str, snapshot_path: str, sta
     The previous snapshot is never touched, so readers keep a consistent
     view until they switch to the new path.
     """
+    ensure_checkpoint_dir(spark)
     resolved = resolved_changes(spark, base).checkpoint()
     table = passengers(spark, base)
     ch.apply_resolved(table, resolved, KEY, VALUE_COLUMNS).write.mode("errorifexists").parquet(snapshot_path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import vectors as vf
 from quarry.operators import vectors as vx
+from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 DIM = 64
@@ -20,18 +21,20 @@ def qa_collection(spark: SparkSession, base: str) -> DataFrame:
     return vx.first_vectors(raw, "id", "vector", "indexed_at", DIM)
 
 
-def build_qa_vector_index(spark: SparkSession, base: str) -> DataFrame:
-    return qa_collection(spark, base)
-
-
-def write_qa_collection(spark: SparkSession, base: str, path: str, existing: DataFrame | None = None) -> DataFrame:
-    """Append ids not yet in the collection at ``path``; returns the rejected rows."""
+def write_qa_collection(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Add the table's vectors to the collection at ``root``; returns the rejected rows with the reason."""
     raw = read_table(spark, base, "qa_vectors")
-    fresh = vx.new_ids_only(vx.first_vectors(raw, "id", "vector", "indexed_at", DIM), existing, "id")
-    fresh.write.mode("append").parquet(path)
+    vx.merge_vectors(raw.where(vx.well_formed(F.col("vector"), DIM)), root)
     return vx.rejected_vectors(raw, "id", "vector", DIM)
 
 
+def build_qa_vector_index(spark: SparkSession, base: str) -> DataFrame:
+    """Write the vector collection, and the rows it rejects, to a new folder; returns the collection."""
+    root = run_dir(spark, "qa-collection")
+    write_qa_collection(spark, base, f"{root}/vectors").write.parquet(f"{root}/rejected")
+    return vx.read_collection(spark, f"{root}/vectors")
+
+
 def search_queries(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "search_queries")
 

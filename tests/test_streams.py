@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarry.operators import conversations as cv
+from quarry.operators import vectors as vx
 from quarry.plans import changes as batch_changes
 from quarry.plans import registry
 from quarry.streaming import changes as cs
@@ -83,7 +84,7 @@ def test_a_vector_batch_that_runs_again_changes_nothing(spark, sf_small, scratch
     vectors = spark.read.parquet(os.path.join(sf_small, "qa_vectors.parquet"))
     for batch_id, part in ((0, "id % 2 = 0"), (1, "id % 2 = 1"), (1, "id % 2 = 1")):
         ingest.merge_vector_batch(vectors.where(part), batch_id, scratch + "/versions", scratch + "/rejected")
-    got = spark.read.parquet(ingest.latest_version(spark, scratch + "/versions")).select("id", "vector")
+    got = vx.read_collection(spark, scratch + "/versions")
     assert _rows(got) == _rows(qa.build_qa_vector_index(spark, sf_small))
 
 

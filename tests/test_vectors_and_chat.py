@@ -9,6 +9,7 @@ from quarry.functions import vectors as vf
 from quarry.operators import conversations as cv
 from quarry.operators import vectors as vx
 from quarry.plans import chat
+from quarry.sources import buckets as bk
 
 
 def test_cosine_hand_cases(spark):
@@ -78,3 +79,24 @@ def test_audit_counts_the_searchable_ids(spark, sf_small):
     assert len({r["id"] for r in rows}) == len(rows)
     assert {r["id"] for r in rows if r["well_formed"] > 0} == indexed
     assert {"ok", "missing"} <= {r["status"] for r in rows} <= {"ok", "missing", "orphan", "unusable", "zero"}
+
+
+def test_a_collection_rewrites_only_touched_buckets(spark, sf_small, scratch):
+    root = scratch + "/vectors"
+    qa.write_qa_collection(spark, sf_small, root)
+    before = {r["id"]: r["vector"] for r in vx.read_collection(spark, root).collect()}
+    qa.write_qa_collection(spark, sf_small, root)
+    assert list(bk.versions(spark, root)) == [0]  # a second build adds nothing
+    held = min(before)
+    batch = spark.createDataFrame([(-1, [3.0, 4.0], "2026-01-01"), (held, [9.0, 9.0], "2999-01-01"),
+                                   (held + 1, [0.0, 2.0], "1999-01-01")], "id long, vector array<float>, indexed_at string")
+    assert vx.merge_vectors(batch, root) <= 2
+    after = {r["id"]: r["vector"] for r in vx.read_collection(spark, root).collect()}
+    assert after.pop(-1) == pytest.approx([0.6, 0.8]) and after.pop(held + 1) == [0.0, 1.0]
+    before.pop(held + 1, None)
+    assert after == before
+
+
+def test_unusable_vectors_are_reported(spark):
+    rows = spark.createDataFrame([(1, None), (2, [1.0]), (3, [1.0, 2.0])], "id long, vector array<float>")
+    assert {tuple(r) for r in vx.rejected_vectors(rows, "id", "vector", 2).collect()} == {(1, "null"), (2, "dimension 1")}
