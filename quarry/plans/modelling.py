@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions.strings import percent_text
 from quarry.operators import evaluation as ev
@@ -329,11 +330,20 @@ def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def score_uploaded_passengers(spark: SparkSession, base: str) -> DataFrame:
+    """Score every uploaded row with the saved champion; the records are written by upload to a new folder."""
     model, _ = champion(spark, base)
-    return score_rows(model, fp.coerce_score_requests(spark, base))
+    path = run_dir(spark, "scored-uploads")
+    rows = score_rows(model, fp.coerce_score_requests(spark, base))
+    write_scored_uploads(rows, path)
+    return read_scored_uploads(spark, path, rows.schema)
 
 
 def write_scored_uploads(scored: DataFrame, path: str) -> str:
     """UTF-8 JSON records, one folder per upload, null fields kept."""
-    scored.write.mode("errorifexists").partitionBy("upload_id").json(path, ignoreNullFields=False)
+    (scored.withColumn("upload", F.col("upload_id")).write.mode("errorifexists").partitionBy("upload")
+     .json(path, ignoreNullFields=False))
     return path
+
+
+def read_scored_uploads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).json(path).select(schema.names)

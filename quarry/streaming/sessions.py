@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-OUTPUT_SCHEMA = "conv_id long, input_id long, event string, reply string, history_turns long"
+OUTPUT_SCHEMA = "conv_id long, input_id long, event string, reply string, history_turns long, error string"
 STATE_SCHEMA = "history string"
 
 
@@ -19,7 +19,8 @@ def session_function(make_client: Callable):
 
     A message gets a reply and both turns join the history; 'clear' empties
     the history; 'exit' or a blank message ends the session and drops its
-    state, so a later message starts afresh.
+    state, so a later message starts afresh. A message that the model fails on is
+    reported as failed and leaves the history as it was.
     """
     client: list = []
 
@@ -35,29 +36,33 @@ def session_function(make_client: Callable):
             text = None if pd.isna(r.text) else str(r.text).strip()
             if not text or text.lower() == "exit":
                 history, active = [], False
-                out.append((key[0], r.input_id, "ended", None, 0))
+                out.append((key[0], r.input_id, "ended", None, 0, None))
                 continue
             active = True
             if text.lower() == "clear":
                 history = []
-                out.append((key[0], r.input_id, "cleared", None, 0))
+                out.append((key[0], r.input_id, "cleared", None, 0, None))
                 continue
             msgs = [{"role": "assistant" if h["role"] == "model" else h["role"], "content": h["text"]}
                     for h in history] + [{"role": "user", "content": text}]
-            reply = "".join(c for c in call(msgs, {}) if c)
+            try:
+                reply = "".join(c for c in call(msgs, {}) if c)
+            except Exception as exc:
+                out.append((key[0], r.input_id, "failed", None, len(history), f"{type(exc).__name__}: {exc}"))
+                continue
             history += [{"role": "user", "text": text}, {"role": "model", "text": reply}]
-            out.append((key[0], r.input_id, "reply", reply, len(history)))
+            out.append((key[0], r.input_id, "reply", reply, len(history), None))
         if active and history:
             state.update((json.dumps(history),))
         elif state.exists:
             state.remove()
         if out:
-            yield pd.DataFrame(out, columns=["conv_id", "input_id", "event", "reply", "history_turns"])
+            yield pd.DataFrame(out, columns=["conv_id", "input_id", "event", "reply", "history_turns", "error"])
     return step
 
 
 def chat_sessions(inputs: DataFrame, make_client: Callable) -> DataFrame:
-    """Streaming events (reply, cleared, ended) for a stream of chat inputs."""
+    """Streaming events (reply, failed, cleared, ended) for a stream of chat inputs."""
     rows = inputs.select("conv_id", "input_id", "sent_at", "text")
     return rows.groupBy("conv_id").applyInPandasWithState(
         session_function(make_client), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

@@ -8,8 +8,10 @@ from quarry.plans import qa, reports
 from quarry.functions import vectors as vf
 from quarry.operators import conversations as cv
 from quarry.operators import vectors as vx
-from quarry.plans import chat
+from quarry.operators import inference
+from quarry.plans import chat, modelling
 from quarry.sources import buckets as bk
+from quarry.streaming import common, sessions
 
 
 def test_cosine_hand_cases(spark):
@@ -100,3 +102,62 @@ def test_a_collection_rewrites_only_touched_buckets(spark, sf_small, scratch):
 def test_unusable_vectors_are_reported(spark):
     rows = spark.createDataFrame([(1, None), (2, [1.0]), (3, [1.0, 2.0])], "id long, vector array<float>")
     assert {tuple(r) for r in vx.rejected_vectors(rows, "id", "vector", 2).collect()} == {(1, "null"), (2, "dimension 1")}
+
+
+def _client():
+    """A made-up model that tells what it was given, and fails on request."""
+    def call(messages, options):
+        if messages[-1]["content"] == "fail":
+            raise ValueError("no answer")
+        yield "|".join(f"{m['role']}:{m['content']}" for m in messages)
+        yield str(options)
+    return call
+
+
+def test_requests_see_their_whole_history_once(spark):
+    turns = spark.createDataFrame([(1, 2, "model", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (2, 1, "user", "z"),
+                                   (None, 1, "user", "lost")], "conv_id long, turn long, role string, text string")
+    asked = spark.createDataFrame([(10, 1, "c", (0.5, None)), (11, 1, "fail", None), (12, 3, "d", (None, None)),
+                                   (13, None, "e", None)],
+                                  "input_id long, conv_id long, message string, options struct<temperature double, seed long>")
+    got = {r["input_id"]: r for r in inference.answer_requests(turns, asked, _client).collect()}
+    assert got[10]["reply"] == "user:a|assistant:b|user:c{'temperature': 0.5}"
+    assert (got[11]["reply"], got[11]["error"]) == (None, "ValueError: no answer")
+    assert got[12]["reply"] == "user:d{}" and got[13]["reply"] == "user:e{}"
+    assert inference.answer_requests(turns, asked.limit(0), _client).count() == 0
+
+
+def test_files_are_described_in_bounded_groups(spark):
+    def client():
+        def call(prompt, files):
+            assert sum(len(content) for _, content in files[:-1]) < 10
+            yield prompt + "".join(path for path, _ in files)
+        return call
+    files = spark.createDataFrame([("x", p, bytearray(b"12345")) for p in "abcdefg"] + [("y", "a", bytearray(b""))],
+                                  "request_id string, path string, content binary")
+    prompts = spark.createDataFrame([("x", "see "), ("y", "see "), ("z", "see ")], "request_id string, prompt string")
+    got = {r["request_id"]: r for r in inference.describe_files(files, prompts, client, max_bytes=10).collect()}
+    assert got["x"]["reply"].replace("see ", "").replace("\n", "") == "abcdefg" and "\n" in got["x"]["reply"]
+    assert [got[k]["files"] for k in "xyz"] == [7, 1, 0] and got["z"]["reply"] == "see "
+
+
+def test_a_failing_model_does_not_end_a_session(spark, scratch):
+    rows = spark.createDataFrame([(1, 1, 1, "a"), (1, 2, 2, "fail"), (1, 3, 3, "b"), (2, 4, 1, "c"), (1, 5, 4, "clear"),
+                                  (1, 6, 5, "d"), (1, 7, 6, " Exit "), (1, 8, 7, "e")],
+                                 "conv_id long, input_id long, sent_at long, text string")
+    rows.write.parquet(scratch + "/in")
+    events = sessions.chat_sessions(spark.readStream.schema(rows.schema).parquet(scratch + "/in"), _client)
+    common.run_available(events.writeStream.option("checkpointLocation", scratch + "/ck").trigger(availableNow=True)
+                         .start(scratch + "/out", format="parquet"))
+    got = {r["input_id"]: r for r in spark.read.parquet(scratch + "/out").collect()}
+    assert [got[i]["event"] for i in range(1, 9)] == ["reply", "failed", "reply", "reply", "cleared", "reply", "ended", "reply"]
+    assert got[2]["error"] == "ValueError: no answer" and got[8]["reply"] == "user:e{}"
+    assert got[3]["reply"] == "user:a|assistant:user:a{}|user:b{}"
+
+
+def test_scored_uploads_come_back_whole(spark, scratch):
+    rows = spark.createDataFrame([(1, 7, "存活", None), (2, 8, "", 0.5)],
+                                 "row_id long, upload_id long, predicted_text string, probability double")
+    path = modelling.write_scored_uploads(rows, scratch + "/scored")
+    assert sorted(modelling.read_scored_uploads(spark, path, rows.schema).collect()) == sorted(rows.collect())
+    assert all('"probability":' in r["value"] and '"upload_id":' in r["value"] for r in spark.read.text(path).collect())
