@@ -64,3 +64,15 @@ def apply_passenger_changes_stream(spark: SparkSession, base: str) -> DataFrame:
     start = passengers(spark, base)
     run_change_stream(stream_table(spark, base, "passenger_changes"), start, root, f"{root}/checkpoint")
     return current_registry(spark, root, start).select(*PASSENGER_COLUMNS)
+
+
+def batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """For each batch ``v`` that brought new changes: how many, how many were applied, and the registry after it."""
+    first = spark.read.parquet(f"{root}/received").groupBy("change_id").agg(F.min("v").alias("v"))
+    # A late change makes later batches judge earlier ones again; the last word counts.
+    last = spark.read.parquet(f"{root}/status").groupBy("change_id").agg(F.max_by("status", "v").alias("status"))
+    snapshots = spark.read.parquet(f"{root}/snapshots").groupBy("v").agg(
+        F.count("*").alias("registry_rows"), F.max(KEY).alias(f"max_{KEY}"))
+    return (first.join(last, "change_id").groupBy("v")
+            .agg(F.count("*").alias("changes"), F.count_if(F.col("status") == "applied").alias("applied"))
+            .join(snapshots, "v", "left").withColumn("registry_rows", F.coalesce("registry_rows", F.lit(0))))
