@@ -122,6 +122,19 @@ def _unpack_numbers(first: int, data: bytes) -> np.ndarray:
     return np.cumsum(np.r_[np.uint64(first), gaps.astype(np.uint64)], dtype=np.uint64)
 
 
+def part_of(keys: np.ndarray, parts: int, length: int = LENGTH) -> np.ndarray:
+    """The part of each ascending gram hash, such that all parts get about as many.
+
+    Anchors have the lowest hash of ``w`` neighbouring grams. A gram is one if enough
+    higher hashes surround it, which has the chance w q^(w-1) - (w-1) q^w for a share q of
+    higher hashes; parts are cut at equal steps of its integral.
+    """
+    w = length - GRAM + 1
+    q = 1 - keys.astype(np.float64) / 2 ** 48
+    below = ((w + 1) * (1 - q ** w) - (w - 1) * (1 - q ** (w + 1))) / 2
+    return np.clip((below * parts).astype(np.int64), 0, parts - 1)
+
+
 def _key_runs(parts: int, length: int):
     """Sorted runs of (gram hash, document). A gram that a run has in several documents is settled there."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,8 +157,7 @@ def _key_runs(parts: int, length: int):
             rows = []
             for settled, chosen in ((False, head), (True, shared)):
                 k, d = keys[chosen], docs[chosen]
-                part = (k * np.uint64(parts) >> np.uint64(48)).astype(np.int64) if parts < 65_536 else \
-                    (k.astype(np.float64) / 2 ** 48 * parts).astype(np.int64)
+                part = part_of(k, parts, length)
                 cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
                 for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(k)]):
                     rows.append((part[a], settled, int(k[a]), _pack_numbers(k[a:b]), d[a:b].tobytes()))

@@ -251,3 +251,10 @@ def test_quality_model_learns_words_of_few_documents(spark):
     ratings = docs.selectExpr("doc_id", "if(text like '%insult', 0, 2) grade")
     model = quality.train_quality_model(docs, ratings)
     assert model.weights[quality.TextFeatures._slot("word", "insult")] < 0
+
+
+def test_anchor_hashes_spread_over_all_parts():
+    octets = np.random.default_rng(5).integers(97, 123, 400_000, dtype=np.uint8)  # made-up text
+    _, _, _, keys = suffix_dedup.find_anchors(octets, np.array([len(octets)]))
+    sizes = np.bincount(suffix_dedup.part_of(np.sort(keys), 40), minlength=40)
+    assert len(sizes) == 40 and sizes.min() > 0.8 * sizes.mean() and sizes.max() < 1.2 * sizes.mean()
