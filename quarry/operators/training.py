@@ -151,6 +151,11 @@ def forest_accuracies(train: DataFrame, valid: DataFrame, params: dict, sizes: l
     return {size: float(row[str(size)] or 0.0) for size in sizes}
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Cached training rows in as few tasks as they need: fits go over them many times."""
+    return rows.coalesce(math.ceil(rows.count() / ROWS_PER_TASK) or 1).cache()
+
+
 def fold_parts(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
                pool: ThreadPoolExecutor) -> list[tuple[DataFrame, DataFrame]]:
     """The cached, featurised training and validation rows of each fold."""

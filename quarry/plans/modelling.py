@@ -8,7 +8,7 @@ import hashlib
 import uuid
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -167,7 +167,7 @@ def train_and_evaluate(spark: SparkSession, base: str, candidates: list[tr.Candi
     test = split.where(F.col("split") == "test")
     n_samples, holdout = split.count(), test.count()
     featurizer = tr.Featurizer("passenger").fit(train)
-    rows = featurizer.transform(train)
+    rows = tr.gathered(featurizer.transform(train).select("features", "label"))
     reports, models, searches = [], [], []
     for candidate in candidates:
         scores = grid_scores(train, candidate, parallelism)
@@ -179,6 +179,7 @@ def train_and_evaluate(spark: SparkSession, base: str, candidates: list[tr.Candi
                         "cv_score": scores[best], **holdout_report(with_prediction(model.transform(test)))})
         models.append(model)
         searches.append(scores)
+    rows.unpersist()
     finished = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     lines = [{**r, "started_at": started, "finished_at": finished, "position": i} for i, r in enumerate(reports)]
     report = spark.createDataFrame([tuple(r[c.split()[0]] for c in REPORT_SCHEMA.split(", ")) for r in lines],
@@ -303,8 +304,10 @@ def _holdout_fit(spark: SparkSession, base: str, estimator) -> DataFrame:
     split = registry_split(spark, base).checkpoint()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    pipeline = Pipeline(stages=[tr.Featurizer("passenger"), estimator(train)])
-    pred = with_prediction(pipeline.fit(train).transform(test))
+    featurizer = tr.Featurizer("passenger").fit(train)
+    rows = tr.gathered(featurizer.transform(train).select("features", "label"))
+    pred = with_prediction(PipelineModel([featurizer, estimator(rows).fit(rows)]).transform(test))
+    rows.unpersist()
     return pred.select(KEY, LABEL, F.col("probability_1").alias("probability"), "predicted")
 
 
