@@ -104,3 +104,10 @@ def test_a_later_empty_page_clears_its_records(spark, sf_small, scratch):
     after = ingest.landed_records(spark, landed)
     here = f"snapshot_id = {page['snapshot_id']} and page = {page['page']}"
     assert after.where(here).count() == 0 and after.count() == before.where(f"not ({here})").count()
+
+
+def test_chat_turns_are_landed_from_a_table_of_several_files(spark, sf_small, scratch):
+    src = f"{sf_small}/chat_turns.parquet"
+    _split(src, f"{scratch}/chat_turns.parquet", "ts", 3)
+    stored = cv.distinct_turns(spark.read.parquet(src)).select("conv_id", "turn", "role", "text", "ts")
+    assert _rows(ingest.ingest_chat_turns_stream(spark, scratch)) == _rows(stored)
