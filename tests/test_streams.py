@@ -111,3 +111,9 @@ def test_chat_turns_are_landed_from_a_table_of_several_files(spark, sf_small, sc
     _split(src, f"{scratch}/chat_turns.parquet", "ts", 3)
     stored = cv.distinct_turns(spark.read.parquet(src)).select("conv_id", "turn", "role", "text", "ts")
     assert _rows(ingest.ingest_chat_turns_stream(spark, scratch)) == _rows(stored)
+
+
+def test_feed_pages_are_landed_from_a_table_of_several_files(spark, sf_small, scratch):
+    _split(f"{sf_small}/feed_pages.parquet", f"{scratch}/feed_pages.parquet", "fetched_at", 3)
+    landed = ingest.ingest_feed_pages_stream(spark, scratch)
+    assert _rows(landed) == _rows(feeds.ingest_route_stop_feed(spark, sf_small).select(*landed.columns))
