@@ -117,3 +117,9 @@ def test_feed_pages_are_landed_from_a_table_of_several_files(spark, sf_small, sc
     _split(f"{sf_small}/feed_pages.parquet", f"{scratch}/feed_pages.parquet", "fetched_at", 3)
     landed = ingest.ingest_feed_pages_stream(spark, scratch)
     assert _rows(landed) == _rows(feeds.ingest_route_stop_feed(spark, sf_small).select(*landed.columns))
+
+
+def test_replies_are_followed_in_a_table_of_several_files(spark, sf_small, scratch):
+    src = f"{sf_small}/reply_chunks.parquet"
+    _split(src, f"{scratch}/reply_chunks.parquet", "arrived_at", 3)
+    assert _rows(replies.stream_reply_text(spark, scratch)) == _rows(cv.assemble_replies(spark.read.parquet(src)))
