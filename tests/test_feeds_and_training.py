@@ -1,14 +1,17 @@
 import json
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector
 
 from quarry.operators import training as tr
 from quarry.plans import feeds, modelling
 from quarry.plans import features as fp
-from quarry.sources.feeds import plan_pages, read_paged_feed
+from quarry.sources.feeds import PagedFeedSource, plan_pages, read_paged_feed
 
 
 def test_page_plan_clamps():
@@ -109,3 +112,12 @@ def test_candidates_of_both_kinds_are_compared_and_explained(spark, sf_small):
     assert sorted(r["rank"] for r in found) == list(range(1, 8))
     whole = max(r["test_accuracy"] for r in rows)
     assert all(abs(r["loss"] + r["shuffled_accuracy"] - whole) < 1e-12 for r in found)
+
+
+def test_the_feed_source_needs_no_module_where_reads_are_planned(spark, scratch):
+    # A made-up feed of one record, which is also its probe.
+    with open(f"{scratch}/0-1.json", "w") as page:
+        page.write('{"result": {"count": 1, "results": [{"_id": 7}]}}')
+    assert read_paged_feed(spark, f"file://{scratch}/{{offset}}-{{limit}}.json", "_id long", 1).count() == 1
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'quarry' not in sys.modules"
+    subprocess.run([sys.executable, "-I", "-c", load], input=cloudpickle.dumps(PagedFeedSource), cwd="/", check=True)
