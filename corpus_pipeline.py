@@ -61,8 +61,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each tokenized piece stands in the training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    """The training sequences: token ids in pieces, which lie whole sequence after whole sequence in each file."""
+    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    return packing.pack_pieces(pieces).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

@@ -237,7 +237,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add sequence_id and offset to ``pieces(doc_id, piece, length, ...)``.
 
-    Other columns are kept; leave token ids out, as the rows are stored once.
+    Other columns are kept, token ids too if there are any; the rows are stored once.
     Repeated rows are packed as often as they occur. An empty table gives an
     empty result.
     """

@@ -1,6 +1,12 @@
 """The corpus pipeline on the smallest tables."""
 
+import os
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from quarry.llm import packing
 
 
 def test_stages_hand_on_documents(spark, sf_small):
@@ -29,3 +35,19 @@ def test_documents_with_null_or_shared_ids_stay(spark):
         [(None, t, "en", s, len(t)) for t, s in zip(texts[:4], "aabb")], docs.schema), "")
     counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert counts["b"] > counts["a"]
+
+
+def test_packed_sequences_hold_the_token_ids(spark, scratch):
+    # Made-up texts, of which the second is longer than a sequence.
+    texts = ["one small step", "many more words " * 2000, "", "the end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    corpus_pipeline.pack(spark, docs, "").write.parquet(f"{scratch}/packed")
+    packed = spark.read.parquet(f"{scratch}/packed").toPandas()
+    packed["ids"] = [np.frombuffer(ids, "<u4").tolist() for ids in packed["ids"]]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    for doc_id, pieces in packed.sort_values("piece").groupby("doc_id"):
+        expected = tokenizer.encode(texts[doc_id], add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
+        assert pieces["ids"].sum() == expected
+    for _, pieces in packed.groupby("sequence_id"):  # in the order in which they were written
+        assert pieces["offset"].tolist() == [0, *pieces["length"].cumsum()[:-1]]
+        assert len(pieces["ids"].sum()) <= packing.SEQUENCE_TOKENS
