@@ -83,6 +83,7 @@ def answer_requests(turns: DataFrame, requests: DataFrame, make_client: Callable
 
     The turns of a conversation are sorted in front of its requests and go by once,
     however many requests there are; the model sees all of them, then the message.
+    All requests of a conversation get the same list of messages, which the model must neither change nor keep.
     Repeated turns count once. Adds ``reply``, ``error`` and ``elapsed_s`` and drops ``options``.
     """
     keep = [c for c in requests.columns if c != "options"]
@@ -101,9 +102,10 @@ def answer_requests(turns: DataFrame, requests: DataFrame, make_client: Callable
                 if row["conv_id"] != conversation:
                     conversation, last, history = row["conv_id"], None, []
                 if row["_asks"]:
-                    messages = [*history, {"role": "user", "content": row["message"]}]
                     options = {k: v for k, v in (row["options"] or {}).items() if v is not None}
-                    outcomes.append(_timed(lambda: call(messages, options)))
+                    history.append({"role": "user", "content": row["message"]})
+                    outcomes.append(_timed(lambda: call(history, options)))
+                    history.pop()
                 elif not history or row["_turn"] != last:
                     last = row["_turn"]
                     history.append({"role": row["_role"], "content": row["_text"]})

@@ -161,3 +161,19 @@ def test_scored_uploads_come_back_whole(spark, scratch):
     path = modelling.write_scored_uploads(rows, scratch + "/scored")
     assert sorted(modelling.read_scored_uploads(spark, path, rows.schema).collect()) == sorted(rows.collect())
     assert all('"probability":' in r["value"] and '"upload_id":' in r["value"] for r in spark.read.text(path).collect())
+
+
+def test_requests_of_a_conversation_share_its_messages(spark):
+    # A made-up conversation; copying its turns for every request would grow with the square of its length.
+    def client():
+        lists = []
+
+        def call(messages, options):
+            lists.append(messages)
+            yield f"{len({id(m) for m in lists})} {len(messages)} {messages[-1]['content']}"
+        return call
+
+    turns = spark.range(30).selectExpr("1L conv_id", "id turn", "'user' role", "'hello' text")
+    asked = spark.range(5).selectExpr("1L conv_id", "concat('ask ', id) message", "cast(null as map<string,string>) options")
+    got = inference.answer_requests(turns, asked, client)
+    assert sorted(r["reply"] for r in got.collect()) == [f"1 31 ask {i}" for i in range(5)]
