@@ -9,8 +9,10 @@ long text once per clause.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,10 +96,25 @@ def number_matches(text: pd.Series) -> pd.Series:
                       for t in text])
 
 
+def occurrence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matches of each text in batches of (key, text, clauses), one text at a time."""
+    places = pa.schema([(name, pa.int32()) for name in OCCURRENCE_TYPE.elementType.names])
+    for batch in batches:
+        for i in range(batch.num_rows):
+            found = _occurrences_of(batch.column(1)[i].as_py(), batch.column(2)[i].as_py())
+            if found:
+                keys = batch.column(0).take(pa.array([i] * len(found)))
+                yield pa.RecordBatch.from_arrays([keys, *pa.RecordBatch.from_pylist(found, places).columns],
+                                                 names=[batch.schema.names[0], *places.names])
+
+
 def clause_occurrences(df: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows (key, clause_no, start, stop): every match of every clause in its own text."""
-    found = df.select(key, literal_occurrences(F.col(text), clause_array(F.col(text))).alias("occ"))
-    return found.select(key, F.inline("occ"))
+    """Rows (key, clause_no, start, stop): every match of every clause in its own text.
+
+    A text's matches leave the task before the next text is searched, as there may be many more of them than clauses.
+    """
+    texts = df.select(key, F.col(text).alias("text"), clause_array(F.col(text)).alias("clauses"))
+    return texts.mapInArrow(occurrence_batches, T.StructType([texts.schema[key], *OCCURRENCE_TYPE.elementType.fields]))
 
 
 def number_spans(df: DataFrame, key: str, text: str) -> DataFrame:

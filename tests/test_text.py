@@ -4,6 +4,7 @@ import re
 import time
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.functions import spans as sp
@@ -94,3 +95,10 @@ def test_a_long_text_with_many_spans_is_marked_in_seconds(spark):
     assert html.count("<mark") == html.count("</mark>") >= 250_000
     assert re.sub("</?mark[^>]*>", "", html) == sp.escape_markup(text)
     assert time.monotonic() - started < 60
+
+
+def test_matches_leave_text_by_text():
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": ["a,A,b", None, "b"], "clauses": [["a", "A", "b"], None, ["b"]]})
+    got = [batch.to_pydict() for batch in tx.occurrence_batches(iter([texts]))]
+    assert [batch["doc_id"] for batch in got] == [[1] * 5, [3]]
+    assert got[0]["clause_no"] == [0, 0, 1, 1, 2] and got[0]["start"] == [0, 2, 0, 2, 4]
