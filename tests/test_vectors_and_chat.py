@@ -177,3 +177,16 @@ def test_requests_of_a_conversation_share_its_messages(spark):
     asked = spark.range(5).selectExpr("1L conv_id", "concat('ask ', id) message", "cast(null as map<string,string>) options")
     got = inference.answer_requests(turns, asked, client)
     assert sorted(r["reply"] for r in got.collect()) == [f"1 31 ask {i}" for i in range(5)]
+
+
+def test_each_history_is_written_in_place(spark, scratch):
+    # Made-up histories; one has no id.
+    rows = [(1, '[{"role":"user","text":"\u00e9\\n"}]'), (2, "[]"), (None, "[]")]
+    histories = spark.createDataFrame(rows, "conv_id long, history_json string")
+    cv.write_history_files(histories, f"{scratch}/h")
+    for conv_id, text in rows:
+        with open(f"{scratch}/h/conv_id={conv_id}/history.json", encoding="utf-8") as file:
+            assert file.read() == text
+    assert {tuple(r) for r in cv.read_history_texts(spark, f"{scratch}/h", histories).collect()} == set(rows)
+    with pytest.raises(FileExistsError):
+        cv.write_history_files(histories, f"{scratch}/h")
