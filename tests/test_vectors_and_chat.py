@@ -190,3 +190,12 @@ def test_each_history_is_written_in_place(spark, scratch):
     assert {tuple(r) for r in cv.read_history_texts(spark, f"{scratch}/h", histories).collect()} == set(rows)
     with pytest.raises(FileExistsError):
         cv.write_history_files(histories, f"{scratch}/h")
+
+
+def test_histories_load_whatever_lies_beside_them(spark, scratch):
+    histories = spark.createDataFrame([(1, '[{"role":"user","text":null}]'), (2, "[]")], "conv_id long, history_json string")
+    cv.write_history_files(histories, f"{scratch}/h")
+    with open(f"{scratch}/h/notes.txt", "w") as other:
+        other.write("no history")  # a made-up file of somebody else
+    loaded = cv.read_history_files(spark, f"{scratch}/h", spark.createDataFrame([(1,), (1,), (3,), (None,)], "conv_id long"))
+    assert [tuple(r) for r in loaded.collect()] == [(1, 0, "user", None)]
