@@ -2,8 +2,7 @@
 
 Cross-validation refits preprocessing on each fold's training part, as a
 pipeline inside the search would, but once per fold rather than once per
-(fold, parameter) pair; the forests are then fitted in parallel driver threads
-on the cached, already-featurised folds.
+(fold, parameter) pair.
 """
 
 from __future__ import annotations
@@ -14,18 +13,20 @@ import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.forests import BinnedForest, forest_scores
+
 MAX_COMBINATIONS = 60
-UNLIMITED_DEPTH = 30  # Spark's deepest tree stands in for "no depth limit".
-ROWS_PER_TASK = 50_000  # Every level of a forest starts all tasks again, so small ones cost more than they save.
+ROWS_PER_TASK = 50_000  # Every step of a fit starts all tasks again, so small ones cost more than they save.
 # Default search lists of the random forest.
 RF_DEFAULT_GRID = {
     "n_estimators": [100, 200, 300],
@@ -78,23 +79,10 @@ def expand_grid(grid: dict[str, list] | None, defaults: dict[str, list] = RF_DEF
     return [dict(zip(names, combo)) for combo in itertools.product(*[merged[n] for n in names])]
 
 
-def random_forest(params: dict, n_features: int, seed: int = 42) -> RandomForestClassifier:
-    """A Spark forest for split-size style parameters.
-
-    ``min_samples_split = m`` bounds the parent node; Spark bounds children,
-    so each child must keep at least m // 2 rows. Features tried per split is
-    floor(sqrt(d)).
-    """
-    depth = params.get("max_depth")
-    return RandomForestClassifier(
-        labelCol="label", featuresCol="features", seed=seed,
-        numTrees=int(params.get("n_estimators", 100)),
-        maxDepth=UNLIMITED_DEPTH if depth is None else int(depth),
-        minInstancesPerNode=max(1, int(params.get("min_samples_split", 2)) // 2),
-        featureSubsetStrategy=str(max(1, math.isqrt(n_features))),
-        # Deep trees: keep each row's node between levels instead of
-        # re-walking from the root, and let one pass split many nodes.
-        cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
+def random_forest(params: dict, n_features: int, seed: int = 42) -> BinnedForest:
+    """A forest for these settings that tries floor(sqrt(d)) features per split."""
+    return BinnedForest(int(params.get("n_estimators", 100)), max(1, math.isqrt(n_features)), params.get("max_depth"),
+                        int(params.get("min_samples_split", 2)), seed)
 
 
 def logistic_regression(c: float, n_rows: int, weight_col: str | None = None) -> LogisticRegression:
@@ -129,28 +117,6 @@ def accuracy(predictions: DataFrame, label: str = "label", pred: str = "predicti
     return float(row["a"] or 0.0)
 
 
-def forest_accuracies(train: DataFrame, valid: DataFrame, params: dict, sizes: list[int],
-                      make_forest: Callable[[dict, int], RandomForestClassifier], seed: int) -> dict[int, float]:
-    """Accuracy on ``valid`` of forests of several ``sizes`` that share their trees.
-
-    Each larger forest adds a block of new trees to the one before. A forest's
-    probability is the mean over its trees, so the blocks' probabilities, weighted
-    by their trees, give that of every size without fitting any tree twice.
-    """
-    scored, votes, trees, measures = valid.select("features", "label"), F.lit(0.0), 0, []
-    for size in sorted(set(sizes)):
-        forest = make_forest(params | {"n_estimators": size - trees}, seed + trees)
-        # Only the probability is needed of each block.
-        forest.setProbabilityCol(f"p{size}").setPredictionCol("").setRawPredictionCol("")
-        scored = forest.fit(train).transform(scored)
-        votes = votes + positive_probability(f"p{size}") * (size - trees)
-        right = (votes / size > 0.5) == (F.col("label") == 1)
-        measures.append(F.avg(right.cast("double")).alias(str(size)))
-        trees = size
-    row = scored.agg(*measures).first()
-    return {size: float(row[str(size)] or 0.0) for size in sizes}
-
-
 def gathered(rows: DataFrame) -> DataFrame:
     """Cached training rows in as few tasks as they need: fits go over them many times."""
     return rows.coalesce(math.ceil(rows.count() / ROWS_PER_TASK) or 1).cache()
@@ -183,35 +149,24 @@ def cross_validate(df: DataFrame, fold_col: str, k: int, featurize: Callable[[Da
 
 
 def cross_validate_forests(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
-                           combos: list[dict], make_forest: Callable[[dict, int], RandomForestClassifier],
+                           combos: list[dict], make_forest: Callable[[dict, int], BinnedForest],
                            seed: int = 42, parallelism: int = 8) -> list[float]:
     """Mean accuracy over k folds for each parameter combination of a random forest.
 
-    For each fold, ``featurize(train_part)`` returns a function that turns
-    rows into a featurised frame; both parts are cached for the fits.
-    Combinations that differ only in ``n_estimators`` share their trees, and the
-    fits of all folds go through one pool, so no thread waits for a fold to end.
+    For each fold, ``featurize(train_part)`` returns a function that turns rows into
+    a featurised frame. All combinations share a fold's trees (see ``forest_scores``).
     """
-    families: dict[tuple, list[int]] = {}
-    for i, combo in enumerate(combos):
-        families.setdefault(tuple((n, v) for n, v in combo.items() if n != "n_estimators"), []).append(i)
-
-    def run(job: tuple[tuple, int]) -> None:
-        family, fold = job
-        found = forest_accuracies(*parts[fold], dict(family), [combos[i]["n_estimators"] for i in families[family]],
-                                  make_forest, seed)
-        for i in families[family]:
-            scores[i][fold] = found[combos[i]["n_estimators"]]
-
-    scores = [[0.0] * k for _ in combos]
-    # Deep forests cost most; starting them first keeps the pool busy to the end.
-    order = sorted(families, key=lambda family: -(dict(family).get("max_depth") or UNLIMITED_DEPTH))
+    def prepare(fold: int) -> DataFrame:
+        held = F.col(fold_col) == fold
+        rows = featurize(df.where(~held))(df.withColumn("held", held))
+        return rows.select(F.lit(fold).alias("part"), "held", vector_to_array("features").alias("x"), "label")
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = fold_parts(df, fold_col, k, featurize, pool)
-        list(pool.map(run, [(family, fold) for family in order for fold in range(k)]))
-    for part in itertools.chain(*parts):
-        part.unpersist()
-    return [sum(s) / k for s in scores]
+        rows = reduce(DataFrame.unionAll, pool.map(prepare, range(k)))
+    forests = [make_forest(combo, seed) for combo in combos]
+    limits = sorted({forest.limits for forest in forests})
+    found = forest_scores(rows, len(rows.first()["x"]), forests[0].tries, limits, sorted({f.size for f in forests}), seed)
+    return [sum(found.get((fold, limits.index(f.limits), f.size), 0.0) for fold in range(k)) / k for f in forests]
 
 
 def positive_probability(col: str = "probability") -> Column:

@@ -6,8 +6,10 @@ import sys
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 
+from quarry.operators import forests
 from quarry.operators import training as tr
 from quarry.plans import feeds, modelling
 from quarry.plans import features as fp
@@ -121,3 +123,33 @@ def test_the_feed_source_needs_no_module_where_reads_are_planned(spark, scratch)
     assert read_paged_feed(spark, f"file://{scratch}/{{offset}}-{{limit}}.json", "_id long", 1).count() == 1
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'quarry' not in sys.modules"
     subprocess.run([sys.executable, "-I", "-c", load], input=cloudpickle.dumps(PagedFeedSource), cwd="/", check=True)
+
+
+def separable(spark):
+    """Forty rows, of which the last five are of class 1."""
+    return spark.createDataFrame([([float(i), 0.0], float(i >= 35)) for i in range(40)], "f array<double>, label double").select(
+        array_to_vector("f").alias("features"), "label")
+
+
+def test_split_size_bounds_the_node_that_is_split_not_its_children(spark):
+    rows = separable(spark)
+    found = tr.random_forest({"n_estimators": 25, "min_samples_split": 20}, 2).fit(rows).transform(rows)
+    assert found.where("prediction <> label").count() == 0
+
+
+def test_smaller_trees_are_upper_parts_of_larger_ones():
+    rng = np.random.default_rng(3)
+    cells, counts = rng.integers(0, 9, (400, 3), np.uint8), rng.integers(0, 4, (400, 2))
+    deep, flat = (forests.grow_tree(cells, counts, 2, depth, 2, np.random.default_rng(5)) for depth in (np.inf, 3))
+    assert deep["depth"][-1] > 3 and flat["depth"][-1] == 3
+    cut_off = forests.shares_under_limits(deep, [(3, 2)])[0][forests.leaves(deep, forests.first_children(deep), cells)]
+    assert (cut_off == flat["share"][forests.leaves(flat, forests.first_children(flat), cells)]).all()
+
+
+def test_a_saved_forest_gives_the_same_probabilities(spark, scratch):
+    rows = separable(spark)
+    model = PipelineModel([tr.random_forest({"n_estimators": 7, "max_depth": 2}, 2).fit(rows)])
+    model.save(f"{scratch}/model")
+    before, after = (m.transform(rows).select("features", "probability").collect()
+                     for m in (model, PipelineModel.load(f"{scratch}/model")))
+    assert before == after and len({r["probability"] for r in before}) > 1
