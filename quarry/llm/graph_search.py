@@ -9,8 +9,6 @@ its best finds are merged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +24,7 @@ BEAM = 64
 RELAXED = 1.2
 NEIGHBOURS = 10
 QUERY_EVERY = 100
-BLOCK_QUERIES = 1_000
+BLOCK_QUERIES = 10_000
 _BATCH = 256
 _PRUNED = 64
 
@@ -162,34 +160,37 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = BEAM)
     """The ``k`` nearest keys that each shard has for each of ``queries(query_id, vector)``.
 
     Returns query_id, key and score, the Euclidean distance. Queries go to every
-    shard in blocks, so neither side is held whole anywhere.
+    shard in blocks, and a task holds one graph and one block at a time.
     """
     index = materialize(index)
     shards = [r["shard"] for r in index.select("shard").collect()]  # one number for thousands of vectors
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"query_ids": [rows["query_id"].to_numpy(np.int64).tobytes()],
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "query_ids": [rows["query_id"].to_numpy(np.int64).tobytes()],
                              "queries": [_matrix(rows["vector"]).tobytes()]})
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for r in batch.itertuples():
-                points = np.frombuffer(r.points).reshape(-1, r.width)
-                edges = np.frombuffer(r.edges, np.int32).reshape(len(points), -1)
-                keys, ids = np.frombuffer(r.keys, np.int64), np.frombuffer(r.query_ids, np.int64)
-                wanted = np.frombuffer(r.queries).reshape(-1, r.width)
-                for at in range(0, len(ids), _BATCH):
-                    met, near = beam_search(points, edges, r.entry, wanted[at:at + _BATCH], max(beam, k))
-                    met, near = met[:, :k], np.sqrt(near[:, :k])
-                    found = met >= 0
-                    yield pd.DataFrame({"query_id": np.repeat(ids[at:at + _BATCH], found.sum(axis=1)),
-                                        "key": keys[met[found]], "score": near[found]})
-
-    packed = (queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-              .groupBy("block").applyInPandas(pack, "query_ids binary, queries binary")
+    def search(graph: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "key": [], "score": []}).astype({"query_id": "int64", "key": "int64"})]
+        for g, q in zip(graph.itertuples(), block.itertuples()):  # one of each, or none
+            points = np.frombuffer(g.points).reshape(-1, g.width)
+            edges = np.frombuffer(g.edges, np.int32).reshape(len(points), -1)
+            keys, ids = np.frombuffer(g.keys, np.int64), np.frombuffer(q.query_ids, np.int64)
+            wanted = np.frombuffer(q.queries).reshape(-1, g.width)
+            for at in range(0, len(ids), _BATCH):
+                met, near = beam_search(points, edges, g.entry, wanted[at:at + _BATCH], max(beam, k))
+                met, near = met[:, :k], np.sqrt(near[:, :k])
+                hits = met >= 0
+                found.append(pd.DataFrame({"query_id": np.repeat(ids[at:at + _BATCH], hits.sum(axis=1)),
+                                           "key": keys[met[hits]], "score": near[hits]}))
+        return pd.concat(found)
+
+    packed = (queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+              .groupBy("block").applyInPandas(pack, "block int, query_ids binary, queries binary")
               .withColumn("shard", F.explode(F.array(*map(F.lit, shards)))))
-    return index.join(packed, "shard").mapInPandas(search, "query_id long, key long, score double")
+    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return graphs.groupBy("shard", "block").cogroup(packed.groupBy("shard", "block")).applyInPandas(
+        search, "query_id long, key long, score double")
 
 
 def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

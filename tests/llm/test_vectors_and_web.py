@@ -141,3 +141,15 @@ def test_canonical_urls(spark):
     from pyspark.sql import functions as F
     urls = spark.createDataFrame([("HTTPS://A.b:443?",), ("http://a.b/C?d=E#f",), ("x",), (None,)], "url string")
     assert [r[0] for r in urls.select(canonical_url(F.col("url"))).collect()] == ["https://a.b/", "http://a.b/C?d=E", "x", ""]
+
+
+def test_a_search_task_holds_one_graph_and_one_block_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "BLOCK_QUERIES", 20)
+    points = np.random.default_rng(4).normal(size=(90, 4))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "key long, vector array<double>")
+    index = graph_search.build_index(rows, shard_rows=30)
+    found = graph_search.search_index(index, rows.withColumnRenamed("key", "query_id"), 1)
+    assert "FlatMapCoGroupsInPandas" in found._jdf.queryExecution().executedPlan().toString()
+    hits = found.toPandas()
+    assert len(hits) == 90 * index.count()
+    assert (hits.query("score == 0")["query_id"] == hits.query("score == 0")["key"]).sum() == 90
