@@ -84,6 +84,33 @@ def unpacked(packed: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     return cells[order], counts[order]
 
 
+def best_cuts(value: np.ndarray, drawn: np.ndarray, node: np.ndarray, nodes: int, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Purity by Gini (-inf if all rows share a bin) and bin of the best cut of each node by one feature.
+
+    Only bins that hold rows are looked at: deep trees have many nodes of few rows.
+    """
+    sums = [np.bincount(node * bins + value, rows, nodes * bins) for rows in drawn]
+    filled = np.flatnonzero(sums[0] + sums[1])
+    owner = filled // bins
+    last = np.flatnonzero(np.diff(owner, append=nodes))
+    low, high = [], []
+    for upto in (np.cumsum(rows.take(filled)) for rows in sums):
+        totals = upto.take(last)
+        low.append(upto - np.append(0, totals[:-1]).take(owner))
+        high.append(totals.take(owner) - upto)
+    purity = (low[0] ** 2 + low[1] ** 2) / (low[0] + low[1]) + (high[0] ** 2 + high[1] ** 2) / np.maximum(high[0] + high[1], 1)
+    purity[last] = -np.inf
+    best = np.maximum.reduceat(purity, np.append(0, last[:-1] + 1))
+    equal = np.flatnonzero(purity == best.take(owner))
+    first = equal[np.flatnonzero(np.diff(owner.take(equal), prepend=-1))]
+    return best, filled.take(first) % bins
+
+
+def values_at(cells: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    """The bin of each row by its own ``feature``."""
+    return cells.ravel().take(np.arange(0, cells.size, cells.shape[1]) + feature)
+
+
 def best_splits(cells: np.ndarray, drawn: np.ndarray, node: np.ndarray, nodes: int, tries: int,
                 rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Feature (-1 if all are constant) and bin that part the classes of each node best, by Gini impurity.
@@ -96,45 +123,37 @@ def best_splits(cells: np.ndarray, drawn: np.ndarray, node: np.ndarray, nodes: i
     each, bins = np.arange(nodes), int(cells.max()) + 1
     best, feature, cut = np.full(nodes, -np.inf), np.full(nodes, -1, np.int8), np.zeros(nodes, np.uint8)
     for tried in np.argsort(lots, axis=1)[:, :tries].T:
-        place = node * bins + cells[np.arange(len(cells)), tried[node]]
-        low = np.stack([np.bincount(place, drawn[:, k], nodes * bins).reshape(nodes, bins).cumsum(axis=1) for k in (0, 1)])
-        high = low[:, :, -1:] - low
-        below, above = low.sum(axis=0), high.sum(axis=0)
-        purity = (low ** 2).sum(axis=0) / np.maximum(below, 1) + (high ** 2).sum(axis=0) / np.maximum(above, 1)
-        purity[(below == 0) | (above == 0)] = -np.inf
-        at = purity.argmax(axis=1)
-        better = varies[each, tried] & (purity[each, at] > best)
-        best[better], feature[better], cut[better] = purity[each, at][better], tried[better], at[better]
+        purity, at = best_cuts(values_at(cells, tried.take(node)), drawn, node, nodes, bins)
+        better = varies[each, tried] & (purity > best)
+        best[better], feature[better], cut[better] = purity[better], tried[better], at[better]
     return feature, cut
 
 
 def grow_tree(cells: np.ndarray, counts: np.ndarray, tries: int, max_depth: float, min_split: int,
               rng: np.random.Generator) -> np.ndarray:
     """The nodes of one tree, level by level; nodes under ``min_split`` rows or at ``max_depth`` are not split."""
-    drawn = rng.poisson(counts).astype(float)
-    used = drawn.any(axis=1)
-    cells, drawn = cells[used], drawn[used]
-    node, nodes, levels = np.zeros(len(cells), np.int64), 1, []
+    drawn = rng.poisson(counts).T.astype(float)
+    node, nodes, levels, kept = np.zeros(len(cells), np.int64), 1, [], np.flatnonzero(drawn.any(axis=0))
     while nodes:
+        cells, drawn, node = cells.take(kept, axis=0), drawn.take(kept, axis=1), node.take(kept)
         level = np.zeros(nodes, NODE)
-        ones = np.bincount(node, drawn[:, 1], nodes)
-        level["size"] = np.bincount(node, drawn[:, 0], nodes) + ones
+        zeros, ones = (np.bincount(node, rows, nodes) for rows in drawn)
+        level["size"] = zeros + ones
         level["share"] = ones / np.maximum(level["size"], 1)
         level["feature"], level["depth"] = -1, len(levels)
-        split = (level["size"] >= min_split) & (ones > 0) & (ones < level["size"]) & (len(levels) < max_depth)
+        split = (level["size"] >= min_split) & (ones > 0) & (zeros > 0) & (len(levels) < max_depth)
         levels.append(level)
-        for last in (False, True):  # leave out the rows of leaves, before and after looking for splits
-            inside = split[node]
-            cells, drawn, node = cells[inside], drawn[inside], node[inside]
-            if last or not split.any():
-                break
-            level["feature"][split], level["cut"][split] = best_splits(
-                cells, drawn, (np.cumsum(split) - 1)[node], int(split.sum()), tries, rng)
-            split = level["feature"] >= 0
-        right = cells[np.arange(len(cells)), level["feature"][node]] > level["cut"][node]
-        node = 2 * (np.cumsum(split) - 1)[node] + right
-        order = np.argsort(node, kind="stable")
-        cells, drawn, node, nodes = cells[order], drawn[order], node[order], 2 * int(split.sum())
+        if not split.any():
+            break
+        inside = np.flatnonzero(split.take(node))
+        cells, drawn, node = cells.take(inside, axis=0), drawn.take(inside, axis=1), node.take(inside)
+        level["feature"][split], level["cut"][split] = best_splits(
+            cells, drawn, (np.cumsum(split) - 1).take(node), int(split.sum()), tries, rng)
+        split = level["feature"] >= 0
+        right = values_at(cells, level["feature"].take(node)) > level["cut"].take(node)
+        # Rows of nodes that could not be split after all come first, and are left out.
+        node = np.where(split.take(node), 2 * (np.cumsum(split) - 1).take(node) + right, -1)
+        kept, nodes = np.argsort(node, kind="stable")[np.count_nonzero(node < 0):], 2 * int(split.sum())
     return np.concatenate(levels)
 
 

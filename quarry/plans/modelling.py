@@ -97,7 +97,8 @@ def with_prediction(scored: DataFrame) -> DataFrame:
 
 
 def holdout_report(pred: DataFrame) -> dict:
-    """Metrics, matrix and thinned ROC points of holdout predictions."""
+    """Metrics, matrix and thinned ROC points of holdout predictions, which are made once."""
+    pred = pred.select(LABEL, "predicted", "probability_1").checkpoint()
     m = ev.classification_metrics(pred, LABEL, "predicted").first()
     auc = ev.roc_auc(pred, LABEL, "probability_1").first()["auc"]
     curve = ev.thin_curve(ev.roc_curve(pred, LABEL, "probability_1"), 60).orderBy("idx").collect()

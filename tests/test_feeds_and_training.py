@@ -8,6 +8,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from quarry.operators import forests
 from quarry.operators import training as tr
@@ -146,6 +147,32 @@ def test_smaller_trees_are_upper_parts_of_larger_ones():
     assert (cut_off == flat["share"][forests.leaves(flat, forests.first_children(flat), cells)]).all()
 
 
+def test_the_best_cut_of_each_node_is_the_purest_one():
+    rng = np.random.default_rng(4)
+    value, node, drawn = rng.integers(0, 6, 90), np.sort(rng.integers(0, 9, 90)), rng.integers(1, 4, (2, 90)).astype(float)
+    purity, cut = forests.best_cuts(value, drawn, node, 9, 6)
+    for n in range(9):
+        def pure(at):
+            sides = [drawn[:, (node == n) & side].sum(axis=1) for side in (value <= at, value > at)]
+            return sum((side ** 2).sum() / side.sum() for side in sides)
+        found = [pure(at) for at in range(value[node == n].max()) if (value[node == n] <= at).any()]
+        lowest = value[node == n].min()
+        assert purity[n] == pytest.approx(max(found)) and cut[n] == lowest + int(np.argmax(found))
+
+
+def test_holdout_rows_are_predicted_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(i):
+        made.add(1)
+        return i / 20
+
+    rows = spark.range(20).select((F.col("id") % 2).cast("int").alias("survived"), probability("id").alias("probability_1"))
+    report = modelling.holdout_report(rows.withColumn("predicted", (F.col("probability_1") > 0.5).cast("int")))
+    assert made.value == 20 and sum(map(sum, report["confusion_matrix"])) == 20
+
+
 def test_a_saved_forest_gives_the_same_probabilities(spark, scratch):
     rows = separable(spark)
     model = PipelineModel([tr.random_forest({"n_estimators": 7, "max_depth": 2}, 2).fit(rows)])
