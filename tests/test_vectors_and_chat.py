@@ -199,3 +199,16 @@ def test_histories_load_whatever_lies_beside_them(spark, scratch):
         other.write("no history")  # a made-up file of somebody else
     loaded = cv.read_history_files(spark, f"{scratch}/h", spark.createDataFrame([(1,), (1,), (3,), (None,)], "conv_id long"))
     assert [tuple(r) for r in loaded.collect()] == [(1, 0, "user", None)]
+
+
+def test_history_files_are_read_by_all_tasks(spark, scratch):
+    # Made-up histories; as many shuffle partitions as reading tasks.
+    histories = spark.createDataFrame([(i, "[]") for i in range(40)], "conv_id long, history_json string")
+    cv.write_history_files(histories, f"{scratch}/h")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)
+    try:
+        read = cv.read_history_texts(spark, f"{scratch}/h", histories).select("conv_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(read) == 40 and len({r["task"] for r in read}) >= spark.sparkContext.defaultParallelism
