@@ -8,6 +8,8 @@ holds all values. Modes take the smallest value on a tie.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -18,6 +20,7 @@ from quarry.session import ensure_checkpoint_dir
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 MISSING_TOKENS = ("", "NaN", "nan")
+VALUES_PER_TASK = 100_000
 
 
 def select_required(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -86,8 +89,9 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def _medians(counts: DataFrame) -> DataFrame:
     """(column, median): exact, as the mean of the values at positions floor((m+1)/2) and ceil((m+1)/2) of m."""
+    # Few values need few tasks: a fit repeats these steps for every fold.
     ranked = with_running_sums(counts.where("number is not null"), [F.col("column"), F.col("number")],
-                               {"upto": F.col("rows")})
+                               {"upto": F.col("rows")}, num_partitions=math.ceil(counts.count() / VALUES_PER_TASK) or 1)
     # One row per column: a bounded broadcast.
     sizes = ranked.groupBy("column").agg(F.min(F.col("upto") - F.col("rows")).alias("before"), F.sum("rows").alias("m"))
     upto, placed = F.col("upto") - F.col("before"), ranked.join(F.broadcast(sizes), "column")

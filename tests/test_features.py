@@ -86,3 +86,12 @@ def test_approx_median_within_rank_error(spark, sf_mid):
         m, v = len(vals), approx[c]["fill_value"]
         lo, hi = vals.index(v) + 1, m - vals[::-1].index(v)
         assert lo - 0.01 * m <= m / 2 <= hi + 0.01 * m
+
+
+def test_medians_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    rows = spark.createDataFrame([(float(i % 7), float(i)) for i in range(30)], "a double, b double")
+    found = []
+    for values in (3, 100):
+        monkeypatch.setattr(fx, "VALUES_PER_TASK", values)
+        found.append({r["column"]: r["median"] for r in fx.column_fills(rows, ["a", "b"], []).collect()})
+    assert found == [{"a": 3.0, "b": 14.5}] * 2
