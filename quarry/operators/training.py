@@ -10,11 +10,13 @@ from __future__ import annotations
 import itertools
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -27,6 +29,9 @@ from quarry.operators.forests import BinnedForest, forest_scores
 
 MAX_COMBINATIONS = 60
 ROWS_PER_TASK = 50_000  # Every step of a fit starts all tasks again, so small ones cost more than they save.
+MAX_STEPS = 100
+STEP_TOLERANCE = 1e-7  # Relative to the largest coefficient; a Newton step squares the error.
+ROUNDING = 1e-12
 # Default search lists of the random forest.
 RF_DEFAULT_GRID = {
     "n_estimators": [100, 200, 300],
@@ -148,13 +153,11 @@ def cross_validate(df: DataFrame, fold_col: str, k: int, featurize: Callable[[Da
     return [sum(found[i * k:(i + 1) * k]) / k for i in range(len(combos))]
 
 
-def cross_validate_forests(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
-                           combos: list[dict], make_forest: Callable[[dict, int], BinnedForest],
-                           seed: int = 42, parallelism: int = 8) -> list[float]:
-    """Mean accuracy over k folds for each parameter combination of a random forest.
+def fold_rows(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
+              parallelism: int) -> DataFrame:
+    """All rows once for each fold: part (the fold), held (whether it is theirs), x and label.
 
-    For each fold, ``featurize(train_part)`` returns a function that turns rows into
-    a featurised frame. All combinations share a fold's trees (see ``forest_scores``).
+    ``featurize(train_part)`` returns a function that turns rows into a featurised frame.
     """
     def prepare(fold: int) -> DataFrame:
         held = F.col(fold_col) == fold
@@ -162,13 +165,98 @@ def cross_validate_forests(df: DataFrame, fold_col: str, k: int, featurize: Call
         return rows.select(F.lit(fold).alias("part"), "held", vector_to_array("features").alias("x"), "label")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = reduce(DataFrame.unionAll, pool.map(prepare, range(k)))
+        return reduce(DataFrame.unionAll, pool.map(prepare, range(k)))
+
+
+def cross_validate_forests(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
+                           combos: list[dict], make_forest: Callable[[dict, int], BinnedForest],
+                           seed: int = 42, parallelism: int = 8) -> list[float]:
+    """Mean accuracy over k folds for each parameter combination of a random forest.
+
+    All combinations share a fold's trees (see ``forest_scores``).
+    """
+    rows = fold_rows(df, fold_col, k, featurize, parallelism)
     forests = [make_forest(combo, seed) for combo in combos]
     limits = sorted({forest.limits for forest in forests})
     found = forest_scores(rows, len(rows.first()["x"]), forests[0].tries, limits, sorted({f.size for f in forests}), seed)
     return [sum(found.get((fold, limits.index(f.limits), f.size), 0.0) for fold in range(k)) / k for f in forests]
 
 
+def logistic_sums(rows: DataFrame, weights: dict[tuple[int, int], np.ndarray],
+                  scales: dict[tuple[int, int], np.ndarray]) -> dict[tuple[int, int], np.ndarray]:
+    """What a Newton step needs of ``rows(part, held, x, label)``, by part and setting, from one pass.
+
+    The sums are the log loss of training rows, its slope and its curvature, then the held
+    rows and those of them predicted right. ``scales`` holds the weight of a row of each class.
+    """
+    def sums(x: np.ndarray, label: np.ndarray, held: np.ndarray, weight: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        score = x @ weight
+        right = held & ((score > 0) == (label == 1))
+        counts = np.where(held, 0.0, scale[label.astype(int)])
+        chance = 0.5 * (1 + np.tanh(score / 2))
+        loss = counts @ np.logaddexp(0, np.where(label == 1, -score, score))
+        curve = (x * (counts * chance * (1 - chance))[:, None]).T @ x
+        return np.concatenate([[loss], x.T @ (counts * (chance - label)), curve.ravel(), [held.sum(), right.sum()]])
+
+    width = len(next(iter(weights.values()))) - 1
+
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            part, held, label = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "held", "label"))
+            x = batch.column("x").flatten().to_numpy().reshape(-1, width)
+            x = np.column_stack([x, np.ones(len(x))])
+            for key, weight in weights.items():
+                if (mine := part == key[0]).any():
+                    total[key] = total.get(key, 0) + sums(x[mine], label[mine], held[mine], weight, scales[key])
+        yield pa.RecordBatch.from_pylist([{"part": p, "setting": s, "sums": v.tolist()} for (p, s), v in total.items()],
+                                         pa.schema([("part", pa.int32()), ("setting", pa.int32()), ("sums", pa.list_(pa.float64()))]))
+
+    found = (rows.mapInArrow(add_rows, "part int, setting int, sums array<double>")
+             .select("part", "setting", F.posexplode("sums")).groupBy("part", "setting", "pos").agg(F.sum("col").alias("value"))
+             .groupBy("part", "setting").agg(F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("sums")))
+    return {(r["part"], r["setting"]): np.array([v["value"] for v in r["sums"]]) for r in found.collect()}
+
+
+def cross_validate_logistic(df: DataFrame, fold_col: str, k: int, featurize: Callable[[DataFrame], Callable],
+                            combos: list[dict], parallelism: int = 8) -> list[float]:
+    """Mean accuracy over k folds for each setting of ``fit_logistic``.
+
+    All folds and settings are fitted side by side by Newton's method, so a step of all of them is
+    one pass over the rows, and few steps lead to the optimum. A step that raises the loss is halved.
+    """
+    rows = fold_rows(df, fold_col, k, featurize, parallelism).cache()
+    sizes = {part: np.zeros(2) for part in range(k)}
+    for r in rows.where("not held").groupBy("part", "label").count().collect():  # one row per fold and class
+        sizes[r["part"]][int(r["label"])] = r["count"]
+    scales = {(part, i): np.ones(2) if combo.get("class_weight", "none") == "none" else n.sum() / (2 * np.maximum(n, 1))
+              for part, n in sizes.items() for i, combo in enumerate(combos)}
+    width = len(rows.first()["x"]) + 1
+    penalty = np.append(np.ones(width - 1), 0)  # the intercept is free
+    reached = {key: (math.inf, np.zeros(width)) for key in scales}
+    steps, accuracies = {key: np.zeros(width) for key in scales}, dict.fromkeys(scales, 0.0)
+    for _ in range(MAX_STEPS):
+        found = logistic_sums(rows, {key: reached[key][1] + step for key, step in steps.items()}, scales)
+        for key, sums in found.items():
+            best, weight = reached[key]
+            c, tried = combos[key[1]]["C"], weight + steps[key]
+            loss = c * sums[0] + penalty @ tried ** 2 / 2
+            if loss > best * (1 + ROUNDING):
+                steps[key] = steps[key] / 2
+            else:
+                slope = c * sums[1:width + 1] + penalty * tried
+                curve = c * sums[width + 1:-2].reshape(width, width) + np.diag(penalty)
+                reached[key], steps[key] = (loss, tried), -np.linalg.lstsq(curve, slope)[0]
+                accuracies[key] = float(sums[-1] / max(sums[-2], 1))
+            if np.abs(steps[key]).max() <= STEP_TOLERANCE * max(1, np.abs(tried).max()):
+                del steps[key]
+        steps = {key: step for key, step in steps.items() if key in found}
+        if not steps:
+            break
+    rows.unpersist()
+    return [sum(accuracies[part, i] for part in range(k)) / k for i in range(len(combos))]
+
+
 def positive_probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 

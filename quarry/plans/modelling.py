@@ -121,7 +121,7 @@ def forest_candidate(grid: dict | None = None) -> tr.Candidate:
 def logistic_candidate(cs: tuple = LOGISTIC_CS, weights: tuple = CLASS_WEIGHTS) -> tr.Candidate:
     """Logistic regressions over every C and class weighting."""
     return tr.Candidate("LogisticRegression", [{"C": c, "class_weight": w} for c in cs for w in weights],
-                        tr.fit_logistic)
+                        tr.fit_logistic, tr.cross_validate_logistic)
 
 
 def grid_scores(train: DataFrame, candidate: tr.Candidate, parallelism: int = 8) -> list[float]:

@@ -103,6 +103,22 @@ def test_uploads_without_a_model_input_are_refused(spark, scratch):
     assert [tuple(r) for r in refused.collect()] == [("8.csv", ["fare", "embarked"])]
 
 
+def test_logistic_settings_are_fitted_side_by_side_in_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(400, 2)) * [1, 200]
+    label = x[:, 0] + x[:, 1] / 300 + rng.normal(size=400) > 0.8
+    df = spark.createDataFrame([(i % 2, row.tolist(), float(y)) for i, (row, y) in enumerate(zip(x, label))],
+                               "fold int, f array<double>, label double").withColumn("features", array_to_vector("f")).cache()
+    combos = modelling.logistic_candidate().combos
+    passes, sums = [], tr.logistic_sums
+    monkeypatch.setattr(tr, "logistic_sums", lambda *args: passes.append(1) or sums(*args))
+    together = tr.cross_validate_logistic(df, "fold", 2, lambda train: lambda part: part, combos)
+    assert len(passes) <= 12
+    assert together == pytest.approx(tr.cross_validate(df, "fold", 2, lambda train: lambda part: part, combos, tr.fit_logistic))
+    one_class = df.where("label = 1")
+    assert tr.cross_validate_logistic(one_class, "fold", 2, lambda train: lambda part: part, combos[:2]) == [1.0, 1.0]
+
+
 def test_candidates_of_both_kinds_are_compared_and_explained(spark, sf_small):
     forests = modelling.forest_candidate({"n_estimators": [5], "max_depth": [4], "min_samples_split": [10]})
     logistic = modelling.logistic_candidate((0.1,))
