@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -59,11 +60,17 @@ def count_cells(rows: DataFrame, cuts: dict[int, list[list[float]]]) -> DataFram
 
     Returns part, held, cells and counts (two for each cell).
     """
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    width = len(next(iter(cuts.values()), []))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, found in batch.groupby("part"):
-                cells = binned(np.stack(found["x"]), cuts[part])
-                yield found[["part", "held", "label"]].assign(cell=[c.tobytes() for c in cells])
+            part, x = batch.column("part").to_numpy(), batch.column("x").flatten().to_numpy().reshape(-1, width)
+            cells = np.zeros(x.shape, np.uint8)
+            for p in np.unique(part):
+                cells[part == p] = binned(x[part == p], cuts[p])
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(cells), [None, pa.py_buffer(cells)])
+            yield pa.RecordBatch.from_arrays([*batch.select(["part", "held", "label"]).columns, packed.cast(pa.binary())],
+                                             ["part", "held", "label", "cell"])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -71,7 +78,7 @@ def count_cells(rows: DataFrame, cuts: dict[int, list[list[float]]]) -> DataFram
                 yield pd.DataFrame({"part": [part], "held": [held], "cells": [b"".join(found["cell"])],
                                     "counts": [found[["zeros", "ones"]].to_numpy(np.int64).tobytes()]})
 
-    cells = rows.mapInPandas(place, "part int, held boolean, label double, cell binary").groupBy("part", "held", "cell").agg(
+    cells = rows.mapInArrow(place, "part int, held boolean, label double, cell binary").groupBy("part", "held", "cell").agg(
         F.count_if(F.col("label") == 0).alias("zeros"), F.count_if(F.col("label") == 1).alias("ones"))
     return cells.mapInPandas(pack, "part int, held boolean, cells binary, counts binary")
 
@@ -205,6 +212,7 @@ def forest_scores(rows: DataFrame, width: int, tries: int, limits: list[tuple[fl
     ``rows`` has part, held, x and label. All forests of a part share their trees: the
     smaller ones are the first trees of the largest, cut off where their limits say.
     """
+    rows = rows.cache()
     packed = count_cells(rows, cuts := bin_cuts(rows.where("not held"), width)).cache()
     loosest = max(depth for depth, _ in limits), min(size for _, size in limits)
 
@@ -230,6 +238,7 @@ def forest_scores(rows: DataFrame, width: int, tries: int, limits: list[tuple[fl
               .applyInPandas(grow, "part int, family int, end int, votes binary, counts binary")
               .groupBy("part", "family").applyInPandas(score, "part int, family int, end int, accuracy double").collect())
     packed.unpersist()
+    rows.unpersist()
     return {(r["part"], r["family"], r["end"]): r["accuracy"] for r in scores}
 
 

@@ -176,6 +176,20 @@ def test_the_best_cut_of_each_node_is_the_purest_one():
         assert purity[n] == pytest.approx(max(found)) and cut[n] == lowest + int(np.argmax(found))
 
 
+def test_rows_of_a_forest_search_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        made.add(1)
+        return [float(i % 10)]
+
+    rows = spark.range(40).select(F.lit(0).alias("part"), (F.col("id") >= 30).alias("held"), features("id").alias("x"),
+                                  (F.col("id") % 10 > 4).cast("double").alias("label"))
+    found = forests.forest_scores(rows, 1, 1, [(3, 2)], [5], 42)
+    assert made.value == 40 and found == {(0, 0, 5): 1.0}
+
+
 def test_holdout_rows_are_predicted_once(spark):
     made = spark.sparkContext.accumulator(0)
 
